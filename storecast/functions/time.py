@@ -48,3 +48,11 @@ def lookback_cutoff(as_of: dt.datetime = DEFAULT_AS_OF, days: int = LOOKBACK_DAY
     instant = F.lit(as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant.cast("timestamp_ntz"))
     return F.timestamp_add("DAY", F.lit(-int(days)), local)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))
