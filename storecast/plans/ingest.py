@@ -56,16 +56,17 @@ FROM customer_feed
 
 _NUM = "('DOUBLE', 'BIGINT', 'UBIGINT')"
 
-PARSE_WEATHER_RESPONSES_SQL = f"""
-WITH r AS (
+PARSED_WEATHER_CTE_SQL = f"""
+r AS (
   SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN CAST(body AS JSON) END AS jb
   FROM weather_responses),
 ok AS (
   SELECT * FROM r
   WHERE status = 200 AND coalesce(json_type(jb) = 'OBJECT'
         AND json_type(jb, '$.coord.lat') IN {_NUM} AND json_type(jb, '$.coord.lon') IN {_NUM}
-        AND json_type(jb, '$.dt') IN {_NUM} AND json_type(jb, '$.timezone') IN {_NUM}, false))
-SELECT response_id,
+        AND json_type(jb, '$.dt') IN {_NUM} AND json_type(jb, '$.timezone') IN {_NUM}, false)),
+parsed AS (
+SELECT response_id, requested_at,
        CAST(json_extract(jb, '$.weather[0].id') AS INTEGER) AS weather_id,
        json_extract_string(jb, '$.weather[0].main') AS weather_type,
        json_extract_string(jb, '$.weather[0].description') AS description,
@@ -86,7 +87,16 @@ SELECT response_id,
                          + CAST(json_extract(jb, '$.timezone') AS BIGINT)) AS TIMESTAMP) AS date,
        CAST(json_extract_string(jb, '$.coord.lat') AS DECIMAL(18,4)) AS lat,
        CAST(json_extract_string(jb, '$.coord.lon') AS DECIMAL(18,4)) AS lon
-FROM ok
+FROM ok)
+"""
+
+WEATHER_COLUMNS_SQL = ("weather_id, weather_type, description, base, temp, feel_like, min_temp, "
+                       "max_temp, pressure, humidity, visibility, wind_speed, wind_deg, "
+                       "wind_gust, cloud_all, date, lat, lon")
+
+PARSE_WEATHER_RESPONSES_SQL = f"""
+WITH {PARSED_WEATHER_CTE_SQL}
+SELECT response_id, {WEATHER_COLUMNS_SQL} FROM parsed
 """
 
 WEATHER_LOCATIONS_TO_FETCH_SQL = """
