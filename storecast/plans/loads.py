@@ -126,10 +126,14 @@ def _base(store: TableStore, table: str, initial: DataFrame | None) -> DataFrame
 
 
 def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame | None = None,
-                     run_id: str | None = None) -> LoadResult:
+                     run_id: str | None = None, base: DataFrame | None = None,
+                     version: str | None = None, part: str | None = None) -> LoadResult:
     """Load arrived sales extract files into ``sales_order``.
 
-    A file with a NULL ``order_id`` or a ``product_id`` over 100 characters
+    ``base`` overrides the starting table (a stream passes its previous
+    version), ``version`` names the published version and ``part`` makes the
+    quarantine and audit writes replace one part instead of appending, so a
+    replayed stream batch leaves no duplicates.  A file with a NULL ``order_id`` or a ``product_id`` over 100 characters
     is rejected whole.  Each accepted file replaces all rows of the order ids
     it holds; files apply in landing order, then by name.
     """
@@ -140,15 +144,18 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
     status = store.stage(f"{table}_batches", _batch_status(rows, SALES_BATCH, rules))
 
     rejected = status.where(F.col("status") == REJECTED).select(*SALES_BATCH, "reason")
-    store.quarantine(table, rows.join(rejected, SALES_BATCH).withColumn("run_id", F.lit(run_id)))
+    store.quarantine(table, rows.join(rejected, SALES_BATCH).withColumn("run_id", F.lit(run_id)),
+                     part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*SALES_BATCH)
     batch_rows = _repair_text(rows.join(accepted, SALES_BATCH, "left_semi"), ["product_id"])
     staged = store.stage(table, batch_rows)
-    merged = apply_ordered_batches(_base(store, table, initial), staged, schemas.SALES_KEY,
-                                   SALES_BATCH)
-    published = store.publish(table, merged.select(*schemas.SALES_COLUMNS), schemas.SALES_SORT)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, SALES_BATCH))
+    target = base if base is not None else _base(store, table, initial)
+    merged = apply_ordered_batches(target, staged, schemas.SALES_KEY, SALES_BATCH)
+    published = store.publish(table, merged.select(*schemas.SALES_COLUMNS), schemas.SALES_SORT,
+                              version)
+    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, SALES_BATCH),
+                       part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad)
 
@@ -158,7 +165,8 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
 
 
 def load_customer_feed(store: TableStore, feed: DataFrame, initial: DataFrame | None = None,
-                       run_id: str | None = None) -> LoadResult:
+                       run_id: str | None = None, base: DataFrame | None = None,
+                       version: str | None = None, part: str | None = None) -> LoadResult:
     """Flatten customer API records and upsert ``customer_details`` by id, one fetch per batch.
 
     A fetch with a NULL id or over-long text is rejected whole.  An accepted
@@ -172,15 +180,16 @@ def load_customer_feed(store: TableStore, feed: DataFrame, initial: DataFrame |
 
     rejected = status.where(F.col("status") == REJECTED).select(*CUSTOMER_BATCH, "reason")
     store.quarantine(table, rows.join(rejected, CUSTOMER_BATCH)
-                     .withColumn("run_id", F.lit(run_id)))
+                     .withColumn("run_id", F.lit(run_id)), part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*CUSTOMER_BATCH)
     staged = store.stage(table, rows.join(accepted, CUSTOMER_BATCH, "left_semi"))
-    merged = apply_ordered_batches(_base(store, table, initial), staged, schemas.CUSTOMER_KEY,
-                                   CUSTOMER_BATCH)
+    target = base if base is not None else _base(store, table, initial)
+    merged = apply_ordered_batches(target, staged, schemas.CUSTOMER_KEY, CUSTOMER_BATCH)
     published = store.publish(table, merged.select(*schemas.CUSTOMER_COLUMNS),
-                              schemas.CUSTOMER_SORT)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, CUSTOMER_BATCH))
+                              schemas.CUSTOMER_SORT, version)
+    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, CUSTOMER_BATCH),
+                       part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad)
 
@@ -197,7 +206,9 @@ def weather_batches(responses: DataFrame) -> DataFrame:
 
 def load_weather_responses(store: TableStore, responses: DataFrame,
                            initial: DataFrame | None = None,
-                           run_id: str | None = None) -> LoadResult:
+                           run_id: str | None = None,
+                           base: DataFrame | None = None, version: str | None = None,
+                           part: str | None = None) -> LoadResult:
     """Parse stored lookup responses and upsert ``weather_details`` by (date, lat, lon).
 
     Failed lookups are set aside with their reason.  Each UTC day of
@@ -212,7 +223,8 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     failures = outcome.where(F.col("reason").isNotNull()).select(
         "response_id", "requested_at", "req_lat", "req_lon", "status", "error", "reason",
         "batch_day")
-    store.quarantine(f"{table}_failed_lookups", failures.withColumn("run_id", F.lit(run_id)))
+    store.quarantine(f"{table}_failed_lookups", failures.withColumn("run_id", F.lit(run_id)),
+                     part)
 
     lookups = (outcome.groupBy("batch_day")
                .agg(F.count(F.lit(1)).cast("long").alias("lookups"),
@@ -234,20 +246,23 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     dead_days = status.where(F.col("reason") == "every_lookup_failed").count()
     failed = int(status.agg(F.coalesce(F.sum("failed_lookups"), F.lit(0))).first()[0])
     if dead_days:
-        store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH))
+        store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
+                           part)
         raise LoadError(f"{dead_days} day(s) of weather lookups failed entirely; "
                         f"{table} left unchanged")
 
     rejected = status.where(F.col("status") == REJECTED).select(*WEATHER_BATCH, "reason")
-    store.quarantine(table, rows.join(rejected, WEATHER_BATCH).withColumn("run_id", F.lit(run_id)))
+    store.quarantine(table, rows.join(rejected, WEATHER_BATCH).withColumn("run_id", F.lit(run_id)),
+                     part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*WEATHER_BATCH)
     staged = store.stage(table, rows.join(accepted, WEATHER_BATCH, "left_semi"))
-    merged = apply_ordered_batches(_base(store, table, initial), staged, schemas.WEATHER_KEY,
-                                   WEATHER_BATCH)
+    target = base if base is not None else _base(store, table, initial)
+    merged = apply_ordered_batches(target, staged, schemas.WEATHER_KEY, WEATHER_BATCH)
     published = store.publish(table, merged.select(*schemas.WEATHER_COLUMNS),
-                              schemas.WEATHER_SORT)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH))
+                              schemas.WEATHER_SORT, version)
+    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
+                       part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed)
 

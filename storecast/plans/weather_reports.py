@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from storecast.functions import measures as M
 from storecast.functions.time import calendar_day
 from storecast.functions.weather import temperature_band
+from storecast.operators.spatial import nearest_places
 from storecast.operators.joins import (join_customers, join_same_day_weather,
                                        latest_per_day, pick_latest)
 from storecast.plans._sql import band_sql, measures_sql
@@ -222,6 +223,12 @@ def temperature_order_correlation(sales: DataFrame, customers: DataFrame,
     return stats.select("lat", "lon", "days", F.when(usable, F.col("_r")).alias("r"))
 
 
+def nearest_weather_location(customers: DataFrame, weather: DataFrame) -> DataFrame:
+    """For each customer place, the nearest observed place by great-circle distance."""
+    located = customers.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return nearest_places(located, _places(weather))
+
+
 # --------------------------------------------------------------------------
 # Runners over a table folder
 
@@ -285,6 +292,11 @@ def run_customers_without_weather(spark, root):
                                      tables.weather_details(spark, root))
 
 
+def run_nearest_weather_location(spark, root):
+    return nearest_weather_location(tables.customer_details(spark, root),
+                                    tables.weather_details(spark, root))
+
+
 def run_temperature_order_correlation(spark, root):
     return temperature_order_correlation(*_t(spark, root))
 
@@ -415,3 +427,21 @@ SELECT lat, lon, CAST(count(*) AS BIGINT) AS days,
        CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
 FROM j GROUP BY lat, lon
 """
+
+# A brute-force statement: every customer place against every observed place.
+NEAREST_WEATHER_LOCATION_SQL = """
+WITH c AS (SELECT DISTINCT lat, lon FROM customer_details
+           WHERE lat IS NOT NULL AND lon IS NOT NULL),
+w AS (SELECT DISTINCT lat AS w_lat, lon AS w_lon FROM weather_details),
+d AS (SELECT c.lat, c.lon, w.w_lat, w.w_lon,
+             2 * 6371.0088 * asin(sqrt(least(greatest(
+               pow(sin((radians(CAST(w.w_lat AS DOUBLE)) - radians(CAST(c.lat AS DOUBLE))) / 2), 2)
+               + cos(radians(CAST(c.lat AS DOUBLE))) * cos(radians(CAST(w.w_lat AS DOUBLE)))
+               * pow(sin((radians(CAST(w.w_lon AS DOUBLE)) - radians(CAST(c.lon AS DOUBLE))) / 2), 2),
+               0.0), 1.0))) AS distance_km
+      FROM c CROSS JOIN w)
+SELECT lat, lon, w_lat, w_lon, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY distance_km, w_lat, w_lon) AS rn
+  FROM d) t
+WHERE rn = 1
+"""

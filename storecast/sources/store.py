@@ -84,23 +84,30 @@ class TableStore:
         empty = self.spark.createDataFrame([], schema)
         self._register(table, self._write_version(table, empty, []))
 
-    def publish(self, table: str, df: DataFrame, sort_cols: list[str]) -> DataFrame:
+    def publish(self, table: str, df: DataFrame, sort_cols: list[str],
+                version: str | None = None) -> DataFrame:
         """Write ``df`` as a new version sorted by ``sort_cols``, then switch to it.
 
-        Returns the new version read back from its own folder, so later
-        readers see exactly what was written.
+        ``version`` names the version folder; a stream passes one derived
+        from its batch id, so a replayed batch rewrites the same folder
+        instead of adding another.  Returns the new version read back from
+        its own folder, so later readers see exactly what was written.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        path = self._write_version(table, df, sort_cols)
+        path = self._write_version(table, df, sort_cols, version)
         self._register(table, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _write_version(self, table: str, df: DataFrame, sort_cols: list[str]) -> str:
-        path = f"{self.table_dir(table)}/{_new_version()}"
+    def version_path(self, table: str, version: str) -> str:
+        return f"{self.table_dir(table)}/{version}"
+
+    def _write_version(self, table: str, df: DataFrame, sort_cols: list[str],
+                       version: str | None = None) -> str:
+        path = self.version_path(table, version or _new_version())
         # A global sort range-partitions the rows, so each file covers a
         # narrow slice of sort_cols and Parquet statistics prune scans.
         out = df.orderBy(*sort_cols) if sort_cols else df
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("overwrite" if version else "errorifexists").parquet(path)
         return path
 
     def _register(self, table: str, path: str) -> None:
@@ -123,11 +130,48 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def quarantine(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.quarantine_dir(table))
+    def quarantine(self, table: str, df: DataFrame, part: str | None = None) -> None:
+        """Set rows aside; with ``part`` (``key=value``) that part is replaced, not appended."""
+        self._log(self.quarantine_dir(table), df, part)
+
+    def append_audit(self, name: str, df: DataFrame, part: str | None = None) -> None:
+        """Append audit rows; with ``part`` (``key=value``) that part is replaced."""
+        self._log(self.audit_dir(name), df, part)
+
+    @staticmethod
+    def _log(path: str, df: DataFrame, part: str | None) -> None:
+        if part is None:
+            df.write.mode("append").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(f"{path}/{part}")
+
+    # ------------------------------------------------------ stream commits
+
+    def commit_dir(self, table: str) -> str:
+        return f"{self.root}/_commits/{table}"
 
-    def append_audit(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.audit_dir(name))
+    def record_commit(self, table: str, batch_id: int, version: str) -> None:
+        """Note that stream batch ``batch_id`` published ``version`` of ``table``."""
+        row = self.spark.createDataFrame([(int(batch_id), version)],
+                                         "batch_id long, version string")
+        row.write.mode("overwrite").parquet(f"{self.commit_dir(table)}/batch={int(batch_id)}")
+
+    def version_before(self, table: str, batch_id: int) -> DataFrame | None:
+        """The version published by the latest stream batch before ``batch_id``, if any.
+
+        A replayed batch therefore always starts from the same input version,
+        even if its earlier attempt already published.
+        """
+        try:
+            commits = self.spark.read.schema("batch_id long, version string").parquet(
+                self.commit_dir(table))
+        except Exception:
+            return None
+        row = (commits.where(commits["batch_id"] < int(batch_id))
+               .orderBy(commits["batch_id"].desc()).select("version").first())
+        if row is None:
+            return None
+        return self.spark.read.parquet(self.version_path(table, row["version"]))
 
     def read_audit(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.audit_dir(name))
