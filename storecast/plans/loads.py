@@ -208,13 +208,15 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
                            initial: DataFrame | None = None,
                            run_id: str | None = None,
                            base: DataFrame | None = None, version: str | None = None,
-                           part: str | None = None) -> LoadResult:
+                           part: str | None = None,
+                           fail_on_dead_day: bool = True) -> LoadResult:
     """Parse stored lookup responses and upsert ``weather_details`` by (date, lat, lon).
 
     Failed lookups are set aside with their reason.  Each UTC day of
     requests is one batch; a day with over-long condition text is rejected.
-    If every lookup of some day failed, the run fails and the table is left
-    unchanged.
+    A day on which every lookup failed is rejected too; with
+    ``fail_on_dead_day`` the run then fails with :class:`LoadError` after
+    recording the audit rows, and the table is left unchanged.
     """
     run_id = run_id or _run_id()
     table = "weather_details"
@@ -245,7 +247,7 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
 
     dead_days = status.where(F.col("reason") == "every_lookup_failed").count()
     failed = int(status.agg(F.coalesce(F.sum("failed_lookups"), F.lit(0))).first()[0])
-    if dead_days:
+    if dead_days and fail_on_dead_day:
         store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
                            part)
         raise LoadError(f"{dead_days} day(s) of weather lookups failed entirely; "
@@ -290,7 +292,8 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
     """Load sales files, then customers, then weather; one summary row per target.
 
     ``inputs`` holds ``sales_extract``, ``customer_feed`` and
-    ``weather_responses``.  ``initial`` gives the starting rows of a target the
+    ``weather_responses``.  A weather day whose lookups all failed counts as a
+    rejected batch here; the other days still load.  ``initial`` gives the starting rows of a target the
     store does not hold yet; without it an empty table is created.  Each
     load's start, end, counts and error are appended to the ``loads`` audit
     table; a failed load is recorded and then raised, and leaves its target
@@ -308,7 +311,8 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
         ("customer_details", lambda: load_customer_feed(
             store, inputs["customer_feed"], initial.get("customer_details"), run_id)),
         ("weather_details", lambda: load_weather_responses(
-            store, inputs["weather_responses"], initial.get("weather_details"), run_id)),
+            store, inputs["weather_responses"], initial.get("weather_details"), run_id,
+            fail_on_dead_day=False)),
     ]
     summary = []
     for name, step in steps:
