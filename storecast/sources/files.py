@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from storecast import schemas
 
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Reading also accepts a bare date (midnight), as sales files often carry.
+NTZ_READ_FORMAT = "yyyy-MM-dd[ HH:mm:ss]"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -38,6 +40,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
+    "timestampNTZFormat": NTZ_READ_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
