@@ -1,0 +1,43 @@
+"""Distinct-count estimates that stay within a relative error bound for every group.
+
+A HyperLogLog++ sketch per group is cheap (it merges map-side and never
+gathers a group's values) and accurate in relative terms for large groups,
+but a hash collision can cost a small group one of its few values, which is
+a large relative error.  :func:`approx_distinct` therefore counts groups
+whose estimate is small exactly, from only those groups' rows, and keeps the
+sketch for the rest.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Below this estimate a group is counted exactly.
+EXACT_BELOW = 1000
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def approx_distinct(df: DataFrame, keys: list[str], col: str, out: str, rsd: float,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per group of ``keys``, the number of distinct non-NULL ``col`` values, as a double.
+
+    Groups estimated below ``exact_below`` are counted exactly; the others
+    keep the sketch estimate (relative standard deviation ``rsd``).
+    """
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys])
+    rows = df.join(small, _null_safe_on(df, small, keys), "left_semi")
+    exact = rows.groupBy(*keys).agg(F.count_distinct(col).alias("_exact"))
+    exact = exact.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_exact")
+    joined = est.join(exact, _null_safe_on(est, exact, keys), "left")
+    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
+                         .alias(out))

@@ -1,7 +1,8 @@
 """Cheap estimates for dashboards over the full sales history.
 
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side and never gather a group's values; quantiles use Spark's
+merge map-side and never gather a group's values, with small groups counted
+exactly (see :mod:`storecast.operators.sketches`); quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
 input values; the sampled totals use a seeded Bernoulli sample.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.functions.time import month_start
+from storecast.operators.sketches import approx_distinct
 from storecast.sources import tables
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5%
@@ -26,8 +28,7 @@ SAMPLE_SEED = 42
 
 def approx_orders_by_product(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct orders of every product."""
-    return (sales.groupBy("product_id")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders")))
+    return approx_distinct(sales, ["product_id"], "order_id", "approx_orders", rsd)
 
 
 def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame,
@@ -40,9 +41,7 @@ def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame,
     buyers = sales.select("customer_id").distinct()
     cities = customers.select("id", "city").distinct()
     joined = buyers.join(cities, buyers["customer_id"] == cities["id"], "left")
-    return (joined.groupBy("city")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("approx_customers")))
+    return approx_distinct(joined, ["city"], "customer_id", "approx_customers", rsd)
 
 
 def approx_revenue_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

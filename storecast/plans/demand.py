@@ -60,8 +60,10 @@ def location_clusters(customers: DataFrame, k: int = DEFAULT_CLUSTERS,
                              F.lit(None).cast("double").alias("center_lon"),
                              F.lit(None).cast("double").alias("distance_km"))
     features = VectorAssembler(inputCols=["_x", "_y", "_z"], outputCol="_f").transform(points)
+    # Cosine distance on unit vectors orders places by great-circle angle,
+    # so each place joins the region whose centre direction is nearest.
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="_f", weightCol="_w",
-                   predictionCol="cluster", maxIter=50).fit(features)
+                   predictionCol="cluster", maxIter=50, distanceMeasure="cosine").fit(features)
     centers = [(i, *map(float, c)) for i, c in enumerate(model.clusterCenters())]
     spark = customers.sparkSession
     center_df = spark.createDataFrame(centers, "cluster int, cx double, cy double, cz double")
