@@ -23,7 +23,7 @@ from storecast.functions.time import calendar_day
 from storecast.functions.weather import temperature_band
 from storecast.operators.spatial import nearest_places
 from storecast.operators.joins import (join_customers, join_same_day_weather,
-                                       latest_per_day, pick_latest)
+                                       latest_per_day, pick_latest, spread_join)
 from storecast.plans._sql import band_sql, measures_sql
 from storecast.sources import tables
 
@@ -53,10 +53,16 @@ def enriched_sales(sales: DataFrame, customers: DataFrame, weather: DataFrame) -
 
     A sale repeats for each matching customer row and each observation there;
     without a match it keeps one row with NULLs.  ``temp_agg`` bands ``temp``.
+    The output grows as sales times observations per place, so only
+    consumers that need the rows themselves should use it; the order-count
+    reports below reduce both sides first.
     """
     with_customer = join_customers(sales, customers, "left", ENRICHED_CUSTOMER_COLUMNS)
     obs = weather.select("lat", "lon", *ENRICHED_WEATHER_COLUMNS)
-    joined = _join_place(with_customer, obs, "left")
+    # A busy place joins every one of its sales to every one of its
+    # observations; spreading each place over buckets of observations keeps
+    # that product from landing in a single task.
+    joined = spread_join(with_customer, obs, ["lat", "lon"], "left")
     return joined.select(
         "order_id", "customer_id", "product_id", "quantity", "price", "order_date",
         *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_WEATHER_COLUMNS,
