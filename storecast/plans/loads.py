@@ -269,6 +269,29 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed)
 
 
+# --------------------------------------------------------------------------
+# Fetching and loading in one run
+
+
+def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch, requested_at,
+                           initial: DataFrame | None = None, partitions: int = 8,
+                           run_id: str | None = None) -> LoadResult:
+    """Look up the weather at every distinct customer place and load it.
+
+    Each place is requested once.  The responses are stored as received
+    (``<store>/_raw/weather_responses``, one part per run) and the load
+    parses that stored copy, so no lookup is repeated to re-read a body.
+    """
+    from storecast.sources.lookup import fetch_weather
+
+    run_id = run_id or _run_id()
+    answered = fetch_weather(customers, fetch, requested_at, partitions)
+    raw_dir = f"{store.root}/_raw/weather_responses/run={run_id}"
+    answered.write.mode("overwrite").parquet(raw_dir)
+    stored = store.spark.read.schema(schemas.WEATHER_RESPONSES).parquet(raw_dir)
+    return load_weather_responses(store, stored, initial, run_id, fail_on_dead_day=True)
+
+
 # --------------------------------------------------------------------------
 # The daily job
 
