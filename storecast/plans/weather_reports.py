@@ -58,15 +58,16 @@ def enriched_sales(sales: DataFrame, customers: DataFrame, weather: DataFrame) -
     reports below reduce both sides first.
     """
     with_customer = join_customers(sales, customers, "left", ENRICHED_CUSTOMER_COLUMNS)
-    obs = weather.select("lat", "lon", *ENRICHED_WEATHER_COLUMNS)
+    # The band is computed once per observation, not once per output row.
+    obs = weather.select("lat", "lon", *ENRICHED_WEATHER_COLUMNS,
+                         temperature_band("temp").alias("temp_agg"))
     # A busy place joins every one of its sales to every one of its
     # observations; spreading each place over buckets of observations keeps
     # that product from landing in a single task.
     joined = spread_join(with_customer, obs, ["lat", "lon"], "left")
     return joined.select(
         "order_id", "customer_id", "product_id", "quantity", "price", "order_date",
-        *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_WEATHER_COLUMNS,
-        temperature_band("temp").alias("temp_agg"))
+        *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_WEATHER_COLUMNS, "temp_agg")
 
 
 def _order_places(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -153,6 +154,49 @@ def revenue_by_weather_same_day(sales: DataFrame, customers: DataFrame,
         F.sum(F.col("_rev") * F.col("_weight")).cast(M.REV_TYPE).alias("rev"))
 
 
+def revenue_by_temperature_same_day(sales: DataFrame, customers: DataFrame,
+                                   weather: DataFrame) -> DataFrame:
+    """Orders, quantity and revenue per temperature band of the order's day.
+
+    The band comes from the last observation at the customer's place on the
+    order's calendar day; a sale counts once per customer match, and sales
+    without a customer, an observation that day or a band fall under NULL.
+    """
+    rows = _same_day_lines(sales, customers, weather)
+    return rows.groupBy(temperature_band("temp").alias("temp_agg")).agg(
+        M.orders(),
+        F.sum(F.col("_qty") * F.col("_weight")).cast(M.QTY_TYPE).alias("qty"),
+        F.sum(F.col("_rev") * F.col("_weight")).cast(M.REV_TYPE).alias("rev"))
+
+
+def weather_coverage(customers: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per local day with observations: customer places observed that day, and their share.
+
+    ``places`` counts distinct customer places (non-NULL coordinates),
+    ``observed`` those with at least one observation on the day, and
+    ``customers_observed`` the customer rows living at them.  A falling share
+    means the weather lookups miss places and the date-aware reports lose
+    matches.
+    """
+    places = (customers.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+              .groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("_people")))
+    total = places.agg(F.count(F.lit(1)).alias("places")).select("places")
+    seen = weather.select("lat", "lon", calendar_day("date").alias("day")).distinct()
+    covered = (seen.join(places, ["lat", "lon"])
+               .groupBy("day")
+               .agg(F.count(F.lit(1)).cast("long").alias("observed"),
+                    F.sum("_people").cast("long").alias("customers_observed")))
+    days = seen.select("day").distinct()
+    out = (days.join(covered, "day", "left")
+           .select("day", F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+                   F.coalesce("customers_observed", F.lit(0)).cast("long")
+                   .alias("customers_observed")))
+    n = total.select(F.col("places").cast("long")).scalar()
+    return out.select("day", n.alias("places"), "observed", "customers_observed",
+                      F.try_divide(F.col("observed").cast("double"), n.cast("double"))
+                      .alias("share"))
+
+
 # --------------------------------------------------------------------------
 # Weather on its own
 
@@ -272,6 +316,15 @@ def run_revenue_by_weather_same_day(spark, root):
     return revenue_by_weather_same_day(*_t(spark, root))
 
 
+def run_revenue_by_temperature_same_day(spark, root):
+    return revenue_by_temperature_same_day(*_t(spark, root))
+
+
+def run_weather_coverage(spark, root):
+    return weather_coverage(tables.customer_details(spark, root),
+                            tables.weather_details(spark, root))
+
+
 def run_temperature_bands(spark, root):
     return temperature_bands(tables.weather_details(spark, root))
 
@@ -379,6 +432,24 @@ REVENUE_BY_WEATHER_SAME_DAY_SQL = f"""
 SELECT weather_type, {measures_sql()} FROM rows GROUP BY 1
 """
 
+REVENUE_BY_TEMPERATURE_SAME_DAY_SQL = f"""
+{_SAME_DAY_ROWS_SQL}
+SELECT {band_sql('temp')} AS temp_agg, {measures_sql()} FROM rows GROUP BY 1
+"""
+
+WEATHER_COVERAGE_SQL = """
+WITH p AS (SELECT lat, lon, count(*) AS people FROM customer_details
+           WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY lat, lon),
+s AS (SELECT DISTINCT lat, lon, CAST(date AS DATE) AS day FROM weather_details),
+c AS (SELECT s.day, count(*) AS observed, sum(p.people) AS customers_observed
+      FROM s JOIN p USING (lat, lon) GROUP BY s.day)
+SELECT d.day, CAST((SELECT count(*) FROM p) AS BIGINT) AS places,
+       CAST(coalesce(c.observed, 0) AS BIGINT) AS observed,
+       CAST(coalesce(c.customers_observed, 0) AS BIGINT) AS customers_observed,
+       CAST(coalesce(c.observed, 0) AS DOUBLE) / NULLIF((SELECT count(*) FROM p), 0) AS share
+FROM (SELECT DISTINCT day FROM s) d LEFT JOIN c USING (day)
+"""
+
 TEMPERATURE_BANDS_SQL = f"""
 SELECT {band_sql('temp')} AS temp_agg, CAST(count(*) AS BIGINT) AS observations,
        CAST(count(DISTINCT (lat, lon)) AS BIGINT) AS locations
