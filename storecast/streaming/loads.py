@@ -201,6 +201,26 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema,
             .parquet(folder))
 
 
+def sales_csv_stream(spark: SparkSession, folder: str,
+                     max_files_per_trigger: int = 1) -> DataFrame:
+    """Sales CSV files arriving in ``folder``, as a stream in the extract layout.
+
+    Columns bind by position to the six sales columns; ``file_name`` and
+    ``landed_at`` come from each file's name and modification time, so one
+    file is one load batch.  Each new file is picked up once, and the
+    stream's checkpoint remembers which files were taken.
+    """
+    from storecast.sources.files import READ_OPTIONS
+
+    raw = (spark.readStream.schema(schemas.SALES_ORDER).options(**READ_OPTIONS)
+           .option("multiLine", "false")
+           .option("maxFilesPerTrigger", max_files_per_trigger)
+           .csv(folder))
+    return raw.select(F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_modification_time").alias("landed_at"),
+                      *schemas.SALES_COLUMNS)
+
+
 def run_stream(spark: SparkSession, root: str, spec: StreamSpec, source_name: str,
                source_schema) -> DataFrame:
     """Run one stream over a table folder's arrived input until it is drained."""
