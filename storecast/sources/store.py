@@ -18,6 +18,7 @@ import datetime as dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,7 +79,7 @@ class TableStore:
 
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         """Register an empty first version of ``table`` if the catalog lacks it."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._create_database()
         if self.exists(table):
             return
         empty = self.spark.createDataFrame([], schema)
@@ -93,11 +94,17 @@ class TableStore:
         instead of adding another.  Returns the new version read back from
         its own folder, so later readers see exactly what was written.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._create_database()
         path = self._write_version(table, df, sort_cols, version)
         self._register(table, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _create_database(self) -> None:
+        # The database folder lives with the store, not in the session's
+        # default warehouse folder.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} "
+                       f"LOCATION '{self.root}/_catalog/{self.database}.db'")
+
     def version_path(self, table: str, version: str) -> str:
         return f"{self.table_dir(table)}/{version}"
 
@@ -165,7 +172,7 @@ class TableStore:
         try:
             commits = self.spark.read.schema("batch_id long, version string").parquet(
                 self.commit_dir(table))
-        except Exception:
+        except AnalysisException:
             return None
         row = (commits.where(commits["batch_id"] < int(batch_id))
                .orderBy(commits["batch_id"].desc()).select("version").first())
