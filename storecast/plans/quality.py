@@ -33,10 +33,6 @@ def customer_feed_rules():
     return rules_for(schemas.CUSTOMER_NOT_NULL, schemas.CUSTOMER_MAX_LENGTH, nested)
 
 
-def weather_rules():
-    return rules_for([], schemas.WEATHER_MAX_LENGTH)
-
-
 # --------------------------------------------------------------------------
 # Column rules
 
