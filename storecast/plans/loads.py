@@ -391,6 +391,40 @@ def run_load_weather_responses(spark, root):
                                   tables.weather_details(spark, root)).table
 
 
+def load_audit(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The per-batch audit rows of every load the store has run, newest last."""
+    frames = [store.read_audit(f"{t}_batches") for t in TARGET_SCHEMAS
+              if _audit_exists(store, f"{t}_batches")]
+    if not frames:
+        return spark.createDataFrame(
+            [], "run_id string, table_name string, batch string, rows_read bigint, "
+                "bad_rows bigint, status string, reason string, loaded_at timestamp")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _audit_exists(store: TableStore, name: str) -> bool:
+    from pyspark.errors import AnalysisException
+    try:
+        store.read_audit(name).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def run_load_audit(spark, root):
+    """Run the daily load over a table folder and return its per-batch audit rows."""
+    store = _store(spark, "load_audit")
+    inputs = {n: tables.read_table(spark, root, n)
+              for n in ("sales_extract", "customer_feed", "weather_responses")}
+    initial = {n: tables.read_table(spark, root, n) for n in TARGET_SCHEMAS}
+    daily_load(spark, store, inputs, initial)
+    return load_audit(spark, store).select(
+        "table_name", "batch", "rows_read", "bad_rows", "status", "reason")
+
+
 def run_daily_load(spark, root):
     store = _store(spark, "daily_load")
     inputs = {n: tables.read_table(spark, root, n)

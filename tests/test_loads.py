@@ -176,3 +176,15 @@ def test_sales_csv_files_load_by_position_and_keep_bad_bytes(spark, scratch_dir)
     assert rows[7]["order_date"] == dt.datetime(2024, 1, 1)
     assert rows[7]["file_name"] == "store1_2024-01-01.csv"
     assert rows[8]["product_id"] == "caf�"
+
+
+def test_load_audit_lists_every_batch_once(spark, sf001):
+    con = duckdb.connect()
+    files = con.execute(f"SELECT count(DISTINCT (file_name, landed_at)) FROM "
+                        f"'{sf001}/sales_extract.parquet'").fetchall()[0][0]
+    fetches = con.execute(f"SELECT count(DISTINCT fetched_at) FROM "
+                          f"'{sf001}/customer_feed.parquet'").fetchall()[0][0]
+    audit = loads.run_load_audit(spark, sf001)
+    counts = {r["table_name"]: r["count"] for r in audit.groupBy("table_name").count().collect()}
+    assert counts["sales_order"] == files and counts["customer_details"] == fetches
+    assert audit.where("status = 'rejected' AND reason IS NULL").count() == 0
