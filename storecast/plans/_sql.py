@@ -1,7 +1,7 @@
-"""Pieces of the reference SQL that state the reports' results in DuckDB.
+"""Pieces of the SQL statements that state the reports' results in DuckDB.
 
-The reference SQL is a second, independent statement of each report, run by
-the tests over the same Parquet tables.  DuckDB divides decimals as doubles,
+Each statement is a second, independent description of a report, run by the
+tests over the same Parquet tables.  DuckDB divides decimals as doubles,
 so the one-decimal averages are written in exact integer arithmetic:
 ``round(x / n, 1)`` half up equals ``floor((200x + 10n) / 20n) / 10`` for a
 non-negative ``x`` with at most two decimals.

@@ -29,8 +29,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.ui.enabled": "false",
               "spark.sql.session.timeZone": "UTC",
-              "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-              "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}"})
+              "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

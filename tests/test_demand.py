@@ -48,7 +48,7 @@ def _world(spark, rain_effect: float, days: int = 240, seed: int = 11):
 def test_demand_model_recovers_a_known_rain_effect(spark):
     sales, customers, weather = _world(spark, rain_effect=0.7)
     terms = {r["term"]: r for r in demand.weather_demand_model(sales, customers, weather).collect()}
-    # Clear is the reference condition, so Rain's coefficient is the effect.
+    # Rain is the baseline condition, so Clear's coefficient is minus the effect.
     assert abs(terms["weather_type=Clear"]["coefficient"] + 0.7) < 0.2
 
 

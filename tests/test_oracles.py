@@ -1,6 +1,6 @@
-"""Every query with a reference SQL statement matches it, on clean and odd tables.
+"""Every query with an SQL statement of its result matches it, on clean and odd tables.
 
-The reference SQL (the ``*_SQL`` constants beside each query) is run by
+The statements (the ``*_SQL`` constants beside each query) are run by
 DuckDB over the same Parquet files; results are compared as multisets, or
 in order for the top-k reports whose order is part of the result.
 """
@@ -46,14 +46,14 @@ def small_duck(sf001):
 
 
 @pytest.mark.parametrize("runner,sql,name", CASES)
-def test_matches_reference_sql_on_odd_tables(spark, odd, odd_duck, runner, sql, name):
+def test_matches_its_sql_on_odd_tables(spark, odd, odd_duck, runner, sql, name):
     got = rows_of_spark(runner(spark, odd))
     want = rows_of_sql(odd_duck, sql)
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("runner,sql,name", CASES)
-def test_matches_reference_sql_on_small_tables(spark, sf001, small_duck, runner, sql, name):
+def test_matches_its_sql_on_small_tables(spark, sf001, small_duck, runner, sql, name):
     if name == "load_weather_responses":
         pytest.skip("these tables hold a day without a successful lookup; tested below")
     got = rows_of_spark(runner(spark, sf001))
@@ -61,7 +61,7 @@ def test_matches_reference_sql_on_small_tables(spark, sf001, small_duck, runner,
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
-def test_enriched_sales_matches_reference_sql(spark, sf001, small_duck):
+def test_enriched_sales_matches_its_sql(spark, sf001, small_duck):
     """Compared by row count and an order-free checksum of every row."""
     df = weather_reports.run_enriched_sales(spark, sf001)
     from pyspark.sql import functions as F
