@@ -4,9 +4,9 @@ Sales reach the weather only through the customer's coordinates.  The
 location-only join multiplies each sale by every observation at its place,
 which grows with every daily load; reports that only count orders therefore
 first reduce the weather to its distinct ``(place, band)`` or
-``(place, condition)`` values and the sales to distinct
-``(customer_id, order_id)`` pairs.  Distinct order counts are unchanged, and
-the join never materialises the multiplied rows.
+``(place, condition)`` values and attach those to the customers, and only
+then join the sales, once, by customer.  Distinct order counts are
+unchanged, and the join never materialises the multiplied rows.
 
 The date-aware variants take, for each sale, the last observation at the
 customer's place on the order's calendar day (ties: lowest temperature, then
@@ -70,26 +70,32 @@ def enriched_sales(sales: DataFrame, customers: DataFrame, weather: DataFrame) -
         *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_WEATHER_COLUMNS, "temp_agg")
 
 
-def _order_places(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct (order_id, lat, lon) of the sales-to-customer left join."""
-    orders = sales.select("customer_id", "order_id").distinct()
+def _orders_by_customer_value(sales: DataFrame, customers: DataFrame, values: DataFrame,
+                              col: str) -> DataFrame:
+    """Distinct orders per value of ``col`` observed at the customer's place, at any time.
+
+    ``values`` holds distinct ``(lat, lon, col)``.  They are first attached
+    to the customers (one row per customer id and value; a customer without
+    coordinates or observations gets NULL), so the sales are shuffled once,
+    by customer, and never multiplied by the observations.
+    """
     places = customers.select("id", "lat", "lon").distinct()
-    joined = orders.join(places, orders["customer_id"] == places["id"], "left")
-    return joined.select("order_id", "lat", "lon").distinct()
+    per_customer = _join_place(places, values, "left").select("id", col).distinct()
+    orders = sales.select("customer_id", "order_id")
+    joined = orders.join(per_customer, orders["customer_id"] == per_customer["id"], "left")
+    return joined.groupBy(col).agg(M.orders())
 
 
 def orders_by_temperature(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct orders per temperature band observed at the customer's place, at any time."""
     bands = weather.select("lat", "lon", temperature_band("temp").alias("temp_agg")).distinct()
-    joined = _join_place(_order_places(sales, customers), bands, "left")
-    return joined.groupBy("temp_agg").agg(M.orders())
+    return _orders_by_customer_value(sales, customers, bands, "temp_agg")
 
 
 def orders_by_weather(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct orders per weather condition observed at the customer's place, at any time."""
     kinds = weather.select("lat", "lon", "weather_type").distinct()
-    joined = _join_place(_order_places(sales, customers), kinds, "left")
-    return joined.groupBy("weather_type").agg(M.orders())
+    return _orders_by_customer_value(sales, customers, kinds, "weather_type")
 
 
 # --------------------------------------------------------------------------
