@@ -1,8 +1,10 @@
 """Cheap estimates for dashboards over the full sales history.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side and never gather a group's values, with small groups counted
-exactly (see :mod:`storecast.operators.sketches`); quantiles use Spark's
+Distinct counts over few groups use HyperLogLog++ sketches
+(``approx_count_distinct``), which merge map-side and never gather a group's
+values, with small groups counted exactly (see
+:mod:`storecast.operators.sketches`); over many small groups an exact
+two-level distinct count is cheaper than a sketch per group; quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
 input values; the sampled totals use a seeded Bernoulli sample.
 """
@@ -26,9 +28,18 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def approx_orders_by_product(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct orders of every product."""
-    return approx_distinct(sales, ["product_id"], "order_id", "approx_orders", rsd)
+def approx_orders_by_product(sales: DataFrame) -> DataFrame:
+    """Distinct orders of every product, within any estimate error.
+
+    Products are many and mostly small, so a sketch per product and task
+    (about 13 kB each at 1% error) would shuffle more than the distinct
+    ``(product, order)`` pairs themselves.  The count is therefore the exact
+    two-level distinct aggregation: pairs are de-duplicated map-side, then
+    counted per product; a popular product's pairs are spread over tasks by
+    the pair hash.
+    """
+    return (sales.groupBy("product_id")
+            .agg(F.count_distinct("order_id").cast("double").alias("approx_orders")))
 
 
 def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame,
