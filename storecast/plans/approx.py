@@ -1,10 +1,10 @@
 """Cheap estimates for dashboards over the full sales history.
 
-Distinct counts over few groups use HyperLogLog++ sketches
-(``approx_count_distinct``), which merge map-side and never gather a group's
-values, with small groups counted exactly (see
-:mod:`storecast.operators.sketches`); over many small groups an exact
-two-level distinct count is cheaper than a sketch per group; quantiles use Spark's
+Distinct counts here run over data already reduced to distinct pairs or
+many small groups, where an exact two-level count is cheaper than a
+HyperLogLog sketch per group (the sketch operator for few groups over raw
+rows is :func:`storecast.operators.sketches.approx_distinct`); quantiles use
+Spark's
 Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
 input values; the sampled totals use a seeded Bernoulli sample.
 """
@@ -15,12 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.functions.time import month_start
-from storecast.operators.sketches import approx_distinct
 from storecast.sources import tables
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error bound sits five standard deviations out.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -42,17 +38,21 @@ def approx_orders_by_product(sales: DataFrame) -> DataFrame:
             .agg(F.count_distinct("order_id").cast("double").alias("approx_orders")))
 
 
-def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame,
-                                      rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per customer city (NULL for unknown customers).
+def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct buying customers per customer city (NULL for unknown customers).
 
-    Only the set of buying customer ids matters, so the sales are reduced to
-    their distinct customer ids before the join.
+    Only the set of buying customer ids matters, so the sales are first
+    reduced to their distinct customer ids (de-duplicated map-side); the
+    per-city count then runs over at most one row per customer and city,
+    where an exact count costs no more than a sketch and meets any error
+    bound.  For distinct counts over raw rows with few groups, see
+    :func:`storecast.operators.sketches.approx_distinct`.
     """
     buyers = sales.select("customer_id").distinct()
     cities = customers.select("id", "city").distinct()
     joined = buyers.join(cities, buyers["customer_id"] == cities["id"], "left")
-    return approx_distinct(joined, ["city"], "customer_id", "approx_customers", rsd)
+    return (joined.groupBy("city")
+            .agg(F.count("customer_id").cast("double").alias("approx_customers")))
 
 
 def approx_revenue_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -209,3 +209,19 @@ def test_approximate_customers_by_city_within_five_percent(spark, odd):
            for r in approx.approx_distinct_customers_by_city(sales, cust).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_sketch_counts_with_exact_small_groups(spark, sf01):
+    from storecast.operators.sketches import approx_distinct
+    sales = tables.sales_order(spark, sf01).withColumn("bucket", F.col("order_id") % 7)
+    exact = {r["bucket"]: r["n"] for r in
+             sales.groupBy("bucket").agg(F.count_distinct("customer_id").alias("n")).collect()}
+    got = {r["bucket"]: r["est"] for r in
+           approx_distinct(sales, ["bucket"], "customer_id", "est", 0.01,
+                           exact_below=5000).collect()}
+    assert got == {k: float(v) for k, v in exact.items()}  # groups under 5000 are exact
+    big = {r["bucket"]: r["est"] for r in
+           approx_distinct(sales, ["bucket"], "order_id", "est", 0.01, exact_below=10).collect()}
+    want = {r["bucket"]: r["n"] for r in
+            sales.groupBy("bucket").agg(F.count_distinct("order_id").alias("n")).collect()}
+    assert all(abs(big[k] - want[k]) <= 0.05 * want[k] for k in want)
