@@ -30,7 +30,7 @@ def local_time(epoch_seconds: Column, offset_seconds: Column) -> Column:
     ``1970-01-01 00:00:00`` plus ``dt + timezone`` seconds, computed without
     any session time zone, so it is the same in every zone.
     """
-    seconds = (epoch_seconds.cast("long") + offset_seconds.cast("long"))
+    seconds = F.try_add(epoch_seconds.try_cast("long"), offset_seconds.try_cast("long"))
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 

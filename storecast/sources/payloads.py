@@ -57,10 +57,12 @@ def weather_rows(parsed: Column) -> list[Column]:
     first = F.get(p["weather"], 0)
 
     def dec(c: Column, scale_type: str) -> Column:
-        return c.cast(scale_type)
+        # A value that does not fit the column becomes NULL instead of
+        # failing the whole load.
+        return c.try_cast(scale_type)
 
     return [
-        first["id"].cast(T.IntegerType()).alias("weather_id"),
+        first["id"].try_cast(T.IntegerType()).alias("weather_id"),
         first["main"].alias("weather_type"),
         first["description"].alias("description"),
         p["base"].alias("base"),
