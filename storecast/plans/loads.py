@@ -277,16 +277,25 @@ def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch, reque
     """Look up the weather at every distinct customer place and load it.
 
     Each place is requested once.  The responses are stored as received
-    (``<store>/_raw/weather_responses``, one part per run) and the load
-    parses that stored copy, so no lookup is repeated to re-read a body.
+    (``<store>/_raw/weather_responses/run=<run_id>``) and the load parses
+    that stored copy, so no lookup is repeated to re-read a body.  Running
+    again with the same ``run_id`` (after a failure past the lookups) reuses
+    the stored responses instead of calling the service again.
     """
+    from pyspark.errors import AnalysisException
+
     from storecast.sources.lookup import fetch_weather
 
     run_id = run_id or _run_id()
-    answered = fetch_weather(customers, fetch, requested_at, partitions)
     raw_dir = f"{store.root}/_raw/weather_responses/run={run_id}"
-    answered.write.mode("overwrite").parquet(raw_dir)
-    stored = store.spark.read.schema(schemas.WEATHER_RESPONSES).parquet(raw_dir)
+    reader = store.spark.read.schema(schemas.WEATHER_RESPONSES)
+    try:
+        stored = reader.parquet(raw_dir)
+        stored.schema
+    except AnalysisException:
+        fetch_weather(customers, fetch, requested_at, partitions).write.mode(
+            "errorifexists").parquet(raw_dir)
+        stored = reader.parquet(raw_dir)
     return load_weather_responses(store, stored, initial, run_id, fail_on_dead_day=True)
 
 

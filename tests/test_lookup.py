@@ -57,6 +57,14 @@ def test_weather_is_fetched_once_per_place_and_loaded(spark):
     raw = spark.read.parquet(f"{store.root}/_raw/weather_responses")
     assert raw.count() == 3 and raw.where("status = 404").count() == 1
 
+    # Running the same run again reuses the stored responses: no new calls.
+    run_id = raw.select("run").first()[0]
+    loads.fetch_and_load_weather(store, customers, make_fake_weather(log_path),
+                                 dt.datetime(2024, 3, 10, 1, tzinfo=dt.timezone.utc),
+                                 initial=empty, partitions=2, run_id=str(run_id))
+    with open(log_path) as f:
+        assert len(f.read().split()) == 3
+
 
 def test_request_url_and_customer_records(spark):
     df = spark.createDataFrame([(D("1.5"), D("-2.25"))], "lat decimal(18,4), lon decimal(18,4)")
