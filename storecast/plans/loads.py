@@ -331,9 +331,8 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
     """
     initial = initial or {}
     run_id = _run_id()
-    for name, schema in TARGET_SCHEMAS.items():
-        if name not in initial and not store.exists(name):
-            store.create_if_absent(name, schema)
+    store.create_tables({name: schema for name, schema in TARGET_SCHEMAS.items()
+                         if name not in initial})
 
     steps = [
         ("sales_order", lambda: load_sales_files(

@@ -85,6 +85,18 @@ class TableStore:
         empty = self.spark.createDataFrame([], schema)
         self._register(table, self._write_version(table, empty, []))
 
+    def create_tables(self, tables: dict[str, T.StructType], replace: bool = False) -> None:
+        """Register every table of ``tables`` (name to schema) with an empty first version.
+
+        With ``replace`` an existing table is switched to a new, empty
+        version; its earlier versions stay on storage untouched.
+        """
+        for name, schema in tables.items():
+            if replace and self.exists(name):
+                self.publish(name, self.spark.createDataFrame([], schema), [])
+            else:
+                self.create_if_absent(name, schema)
+
     def publish(self, table: str, df: DataFrame, sort_cols: list[str],
                 version: str | None = None) -> DataFrame:
         """Write ``df`` as a new version sorted by ``sort_cols``, then switch to it.

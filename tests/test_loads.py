@@ -188,3 +188,15 @@ def test_load_audit_lists_every_batch_once(spark, sf001):
     counts = {r["table_name"]: r["count"] for r in audit.groupBy("table_name").count().collect()}
     assert counts["sales_order"] == files and counts["customer_details"] == fetches
     assert audit.where("status = 'rejected' AND reason IS NULL").count() == 0
+
+
+def test_create_tables_registers_empty_targets_and_replaces_on_request(spark):
+    store = _store(spark, "create")
+    store.create_tables(loads.TARGET_SCHEMAS)
+    assert all(store.current(n).count() == 0 for n in loads.TARGET_SCHEMAS)
+    store.publish("sales_order", spark.createDataFrame(
+        [(1, 1, "A", D(1), D("1.00"), dt.datetime(2024, 1, 1))], schemas.SALES_ORDER), [])
+    store.create_tables(loads.TARGET_SCHEMAS)
+    assert store.current("sales_order").count() == 1
+    store.create_tables({"sales_order": schemas.SALES_ORDER}, replace=True)
+    assert store.current("sales_order").count() == 0
