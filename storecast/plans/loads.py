@@ -218,7 +218,11 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     """
     run_id = run_id or _run_id()
     table = "weather_details"
-    outcome = weather_batches(responses)
+    # Parse every body once and stage the result; the failure list, the
+    # per-day counts and the observation rows all read the staged copy.
+    outcome = store.stage(f"{table}_parsed", weather_batches(responses).select(
+        "response_id", "requested_at", "req_lat", "req_lon", "status", "error", "reason",
+        "batch_day", *payloads.weather_rows(F.col("_p"))))
 
     failures = outcome.where(F.col("reason").isNotNull()).select(
         "response_id", "requested_at", "req_lat", "req_lon", "status", "error", "reason",
@@ -230,7 +234,7 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
                .agg(F.count(F.lit(1)).cast("long").alias("lookups"),
                     F.count(F.when(F.col("reason").isNull(), True)).cast("long").alias("ok")))
     rows = (outcome.where(F.col("reason").isNull())
-            .select("batch_day", "response_id", *payloads.weather_rows(F.col("_p"))))
+            .select("batch_day", "response_id", *schemas.WEATHER_COLUMNS))
     rules = rules_for([], schemas.WEATHER_MAX_LENGTH)
     parsed = _batch_status(rows, WEATHER_BATCH, rules)
     status = lookups.join(parsed, WEATHER_BATCH, "left").select(
