@@ -64,6 +64,7 @@ class LoadResult:
     batches_accepted: int = 0
     batches_rejected: int = 0
     failed_lookups: int = 0
+    rows_after: int = 0
 
 
 def _broken_rules(rules: list[Rule]) -> Column:
@@ -155,7 +156,8 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
     store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, SALES_BATCH),
                        part)
     read, ok, bad = _counts(status)
-    return LoadResult(table, published, status, read, ok, bad)
+    return LoadResult(table, published, status, read, ok, bad,
+                      rows_after=store.rows_written[table])
 
 
 # --------------------------------------------------------------------------
@@ -189,7 +191,8 @@ def load_customer_feed(store: TableStore, feed: DataFrame, initial: DataFrame |
     store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, CUSTOMER_BATCH),
                        part)
     read, ok, bad = _counts(status)
-    return LoadResult(table, published, status, read, ok, bad)
+    return LoadResult(table, published, status, read, ok, bad,
+                      rows_after=store.rows_written[table])
 
 
 # --------------------------------------------------------------------------
@@ -268,7 +271,8 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
                        part)
     read, ok, bad = _counts(status)
-    return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed)
+    return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed,
+                      rows_after=store.rows_written[table])
 
 
 # --------------------------------------------------------------------------
@@ -352,7 +356,7 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
         started = dt.datetime.now(dt.timezone.utc)
         try:
             result = step()
-            rows_after = result.table.count()
+            rows_after = result.rows_after
         except Exception as exc:
             _record_run(spark, store, run_id, name, started, None, 0, str(exc))
             raise

@@ -19,7 +19,8 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SAFE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -39,6 +40,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Rows written by the latest publish of each table, observed during
+        # the write itself rather than counted by a second job.
+        self.rows_written: dict[str, int] = {}
 
     # ---------------------------------------------------------------- paths
 
@@ -126,7 +130,12 @@ class TableStore:
         # A global sort range-partitions the rows, so each file covers a
         # narrow slice of sort_cols and Parquet statistics prune scans.
         out = df.orderBy(*sort_cols) if sort_cols else df
+        # Observed above the sort, so the sampling job of the range
+        # partitioning is not counted.
+        written = Observation(f"publish_{table}")
+        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
         out.write.mode("overwrite" if version else "errorifexists").parquet(path)
+        self.rows_written[table] = int(written.get["rows"])
         return path
 
     def _register(self, table: str, path: str) -> None:
