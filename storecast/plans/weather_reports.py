@@ -203,6 +203,20 @@ def weather_coverage(customers: DataFrame, weather: DataFrame) -> DataFrame:
                       .alias("share"))
 
 
+def weather_observation_gaps(weather: DataFrame) -> DataFrame:
+    """Days without any observation at a place, between its first and last observed day.
+
+    Each place's own span of local days is expanded (one row per day of that
+    place's span, never a product of all places and all days) and the
+    observed days are removed; what is left are the days to fetch again.
+    """
+    days = weather.select("lat", "lon", calendar_day("date").alias("day"))
+    spans = days.groupBy("lat", "lon").agg(F.min("day").alias("_first"),
+                                          F.max("day").alias("_last"))
+    expected = spans.select("lat", "lon", F.explode(F.sequence("_first", "_last")).alias("day"))
+    return expected.join(days.distinct(), ["lat", "lon", "day"], "left_anti")
+
+
 # --------------------------------------------------------------------------
 # Weather on its own
 
@@ -331,6 +345,10 @@ def run_weather_coverage(spark, root):
                             tables.weather_details(spark, root))
 
 
+def run_weather_observation_gaps(spark, root):
+    return weather_observation_gaps(tables.weather_details(spark, root))
+
+
 def run_temperature_bands(spark, root):
     return temperature_bands(tables.weather_details(spark, root))
 
@@ -456,6 +474,14 @@ SELECT d.day, CAST((SELECT count(*) FROM p) AS BIGINT) AS places,
 FROM (SELECT DISTINCT day FROM s) d LEFT JOIN c USING (day)
 """
 
+WEATHER_OBSERVATION_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT lat, lon, CAST(date AS DATE) AS day FROM weather_details),
+s AS (SELECT lat, lon, min(day) AS f, max(day) AS l FROM d GROUP BY lat, lon),
+e AS (SELECT lat, lon, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT e.lat, e.lon, e.day FROM e
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.lat = e.lat AND d.lon = e.lon AND d.day = e.day)
+"""
+
 TEMPERATURE_BANDS_SQL = f"""
 SELECT {band_sql('temp')} AS temp_agg, CAST(count(*) AS BIGINT) AS observations,
        CAST(count(DISTINCT (lat, lon)) AS BIGINT) AS locations
