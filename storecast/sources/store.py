@@ -34,12 +34,16 @@ def _new_version() -> str:
 class TableStore:
     """Versioned target tables under a shared folder, registered in a catalog database."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "storecast"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "storecast",
+                 rows_per_file: int = 5_000_000):
         if not _SAFE.match(database):
             raise ValueError(f"unsafe database name: {database!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Caps file size in published versions: a task holding a large
+        # slice of the sorted table writes it as several consecutive files.
+        self.rows_per_file = rows_per_file
         # Rows written by the latest publish of each table, observed during
         # the write itself rather than counted by a second job.
         self.rows_written: dict[str, int] = {}
@@ -134,7 +138,8 @@ class TableStore:
         # partitioning is not counted.
         written = Observation(f"publish_{table}")
         out = out.observe(written, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite" if version else "errorifexists").parquet(path)
+        (out.write.mode("overwrite" if version else "errorifexists")
+         .option("maxRecordsPerFile", self.rows_per_file).parquet(path))
         self.rows_written[table] = int(written.get["rows"])
         return path
 

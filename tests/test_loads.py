@@ -200,3 +200,18 @@ def test_create_tables_registers_empty_targets_and_replaces_on_request(spark):
     assert store.current("sales_order").count() == 1
     store.create_tables({"sales_order": schemas.SALES_ORDER}, replace=True)
     assert store.current("sales_order").count() == 0
+
+
+def test_published_files_are_capped_and_stay_in_order(spark, sf001):
+    store = TableStore(spark, new_work_dir(spark, "capped"), database="t_capped",
+                       rows_per_file=500)
+    loads.load_sales_files(store, tables.sales_extract(spark, sf001),
+                           tables.sales_order(spark, sf001))
+    path = store.current_location("sales_order").replace("file:", "")
+    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    counts = [duckdb.sql(f"SELECT count(*) FROM '{path}/{f}'").fetchall()[0][0] for f in files]
+    assert max(counts) <= 500 and len(files) > 1
+    bounds = [duckdb.sql(f"SELECT min(order_date), max(order_date) FROM '{path}/{f}'")
+              .fetchall()[0] for f in files]
+    bounds = [b for b in bounds if b[0] is not None]
+    assert all(a[1] <= b[0] for a, b in zip(bounds, bounds[1:]))
