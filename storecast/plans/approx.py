@@ -11,7 +11,7 @@ input values; the sampled totals use a seeded Bernoulli sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.time import month_start
@@ -91,22 +91,22 @@ def sampled_lifetime_kpis(sales: DataFrame, fraction: float = SAMPLE_FRACTION,
         .alias("qty_est"))
 
 
-def run_approx_orders_by_product(spark, root):
+def run_approx_orders_by_product(spark: SparkSession, root: str) -> DataFrame:
     return approx_orders_by_product(tables.sales_order(spark, root))
 
 
-def run_approx_distinct_customers_by_city(spark, root):
+def run_approx_distinct_customers_by_city(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers_by_city(tables.sales_order(spark, root),
                                              tables.customer_details(spark, root))
 
 
-def run_approx_revenue_quantiles(spark, root):
+def run_approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_revenue_quantiles(tables.sales_order(spark, root))
 
 
-def run_approx_heavy_products(spark, root):
+def run_approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_products(tables.sales_order(spark, root))
 
 
-def run_sampled_lifetime_kpis(spark, root):
+def run_sampled_lifetime_kpis(spark: SparkSession, root: str) -> DataFrame:
     return sampled_lifetime_kpis(tables.sales_order(spark, root))

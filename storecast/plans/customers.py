@@ -9,7 +9,7 @@ transitively, as connected components.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.text import email_key, phone_key
@@ -76,15 +76,15 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
             .select("id", F.col("component").alias("group_id"), "group_size"))
 
 
-def run_customer_change_log(spark, root):
+def run_customer_change_log(spark: SparkSession, root: str) -> DataFrame:
     return customer_change_log(tables.customer_feed(spark, root))
 
 
-def run_customer_history(spark, root):
+def run_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(tables.customer_feed(spark, root))
 
 
-def run_customer_identity_groups(spark, root):
+def run_customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return customer_identity_groups(tables.customer_details(spark, root))
 
 

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.geo import haversine_km
@@ -251,13 +251,13 @@ def _t(spark, root):
             tables.weather_details(spark, root))
 
 
-def run_location_clusters(spark, root):
+def run_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     return location_clusters(tables.customer_details(spark, root))
 
 
-def run_weather_demand_model(spark, root):
+def run_weather_demand_model(spark: SparkSession, root: str) -> DataFrame:
     return weather_demand_model(*_t(spark, root))
 
 
-def run_daily_orders_forecast(spark, root):
+def run_daily_orders_forecast(spark: SparkSession, root: str) -> DataFrame:
     return daily_orders_forecast(*_t(spark, root))

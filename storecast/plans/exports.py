@@ -39,12 +39,12 @@ def export_weather_extract(spark: SparkSession, weather: DataFrame, folder: str,
                         WEATHER_EXTRACT)
 
 
-def run_export_customer_extract(spark, root):
+def run_export_customer_extract(spark: SparkSession, root: str) -> DataFrame:
     return export_customer_extract(spark, tables.customer_details(spark, root),
                                    new_work_dir(spark, "exports"))
 
 
-def run_export_weather_extract(spark, root):
+def run_export_weather_extract(spark: SparkSession, root: str) -> DataFrame:
     return export_weather_extract(spark, tables.weather_details(spark, root),
                                   new_work_dir(spark, "exports"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.sources import payloads, tables
@@ -30,15 +30,15 @@ def weather_locations_to_fetch(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("customers")))
 
 
-def run_flatten_customer_feed(spark, root):
+def run_flatten_customer_feed(spark: SparkSession, root: str) -> DataFrame:
     return flatten_customer_feed(tables.customer_feed(spark, root))
 
 
-def run_parse_weather_responses(spark, root):
+def run_parse_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     return parse_weather_responses(tables.weather_responses(spark, root))
 
 
-def run_weather_locations_to_fetch(spark, root):
+def run_weather_locations_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     return weather_locations_to_fetch(tables.customer_details(spark, root))
 
 

@@ -389,19 +389,19 @@ def _store(spark: SparkSession, label: str) -> TableStore:
                       database=f"storecast_{uuid.uuid4().hex[:8]}")
 
 
-def run_load_sales_files(spark, root):
+def run_load_sales_files(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "load_sales_files")
     return load_sales_files(store, tables.sales_extract(spark, root),
                             tables.sales_order(spark, root)).table
 
 
-def run_load_customer_feed(spark, root):
+def run_load_customer_feed(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "load_customer_feed")
     return load_customer_feed(store, tables.customer_feed(spark, root),
                               tables.customer_details(spark, root)).table
 
 
-def run_load_weather_responses(spark, root):
+def run_load_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "load_weather_responses")
     return load_weather_responses(store, tables.weather_responses(spark, root),
                                   tables.weather_details(spark, root)).table
@@ -430,7 +430,7 @@ def _audit_exists(store: TableStore, name: str) -> bool:
         return False
 
 
-def run_load_audit(spark, root):
+def run_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily load over a table folder and return its per-batch audit rows."""
     store = _store(spark, "load_audit")
     inputs = {n: tables.read_table(spark, root, n)
@@ -441,7 +441,7 @@ def run_load_audit(spark, root):
         "table_name", "batch", "rows_read", "bad_rows", "status", "reason")
 
 
-def run_daily_load(spark, root):
+def run_daily_load(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "daily_load")
     inputs = {n: tables.read_table(spark, root, n)
               for n in ("sales_extract", "customer_feed", "weather_responses")}

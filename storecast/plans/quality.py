@@ -179,63 +179,63 @@ def table_row_counts(spark: SparkSession, root: str, names: list[str] | None = N
 # Runners over a table folder
 
 
-def run_sales_extract_violations(spark, root):
+def run_sales_extract_violations(spark: SparkSession, root: str) -> DataFrame:
     return sales_extract_violations(tables.sales_extract(spark, root))
 
 
-def run_rejected_sales_files(spark, root):
+def run_rejected_sales_files(spark: SparkSession, root: str) -> DataFrame:
     return rejected_sales_files(tables.sales_extract(spark, root))
 
 
-def run_customer_feed_violations(spark, root):
+def run_customer_feed_violations(spark: SparkSession, root: str) -> DataFrame:
     return customer_feed_violations(tables.customer_feed(spark, root))
 
 
-def run_weather_fetch_failures(spark, root):
+def run_weather_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return weather_fetch_failures(tables.weather_responses(spark, root))
 
 
-def run_duplicate_order_ids(spark, root):
+def run_duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_order_ids(tables.sales_order(spark, root))
 
 
-def run_shared_order_ids(spark, root):
+def run_shared_order_ids(spark: SparkSession, root: str) -> DataFrame:
     return shared_order_ids(tables.sales_order(spark, root))
 
 
-def run_duplicate_customer_ids(spark, root):
+def run_duplicate_customer_ids(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_customer_ids(tables.customer_details(spark, root))
 
 
-def run_duplicate_weather_keys(spark, root):
+def run_duplicate_weather_keys(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_weather_keys(tables.weather_details(spark, root))
 
 
-def run_orphan_sales(spark, root):
+def run_orphan_sales(spark: SparkSession, root: str) -> DataFrame:
     return orphan_sales(tables.sales_order(spark, root), tables.customer_details(spark, root))
 
 
-def run_repeated_extract_lines(spark, root):
+def run_repeated_extract_lines(spark: SparkSession, root: str) -> DataFrame:
     return repeated_extract_lines(tables.sales_extract(spark, root))
 
 
-def run_coordinate_spelling_variants(spark, root):
+def run_coordinate_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return coordinate_spelling_variants(tables.customer_feed(spark, root))
 
 
-def run_late_sales_lines(spark, root):
+def run_late_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return late_sales_lines(tables.sales_extract(spark, root))
 
 
-def run_restated_orders(spark, root):
+def run_restated_orders(spark: SparkSession, root: str) -> DataFrame:
     return restated_orders(tables.sales_order(spark, root), tables.sales_extract(spark, root))
 
 
-def run_split_orders(spark, root):
+def run_split_orders(spark: SparkSession, root: str) -> DataFrame:
     return split_orders(tables.sales_extract(spark, root))
 
 
-def run_table_row_counts(spark, root):
+def run_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return table_row_counts(spark, root)
 
 

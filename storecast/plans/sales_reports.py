@@ -252,83 +252,83 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
     return tables.customer_details(spark, root)
 
 
-def run_customer_summary(spark, root):
+def run_customer_summary(spark: SparkSession, root: str) -> DataFrame:
     return customer_summary(_sales(spark, root), _customers(spark, root))
 
 
-def run_top_customers(spark, root):
+def run_top_customers(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(_sales(spark, root), _customers(spark, root))
 
 
-def run_customer_order_history(spark, root):
+def run_customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_order_history(_sales(spark, root))
 
 
-def run_repeat_customer_share(spark, root):
+def run_repeat_customer_share(spark: SparkSession, root: str) -> DataFrame:
     return repeat_customer_share(_sales(spark, root))
 
 
-def run_customer_cohorts(spark, root):
+def run_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return customer_cohorts(_sales(spark, root))
 
 
-def run_product_summary(spark, root):
+def run_product_summary(spark: SparkSession, root: str) -> DataFrame:
     return product_summary(_sales(spark, root))
 
 
-def run_top_products(spark, root):
+def run_top_products(spark: SparkSession, root: str) -> DataFrame:
     return top_products(_sales(spark, root))
 
 
-def run_product_monthly_trend(spark, root):
+def run_product_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return product_monthly_trend(_sales(spark, root))
 
 
-def run_top_products_per_month(spark, root):
+def run_top_products_per_month(spark: SparkSession, root: str) -> DataFrame:
     return top_products_per_month(_sales(spark, root))
 
 
-def run_lifetime_kpis(spark, root):
+def run_lifetime_kpis(spark: SparkSession, root: str) -> DataFrame:
     return lifetime_kpis(_sales(spark, root))
 
 
-def run_monthly_orders(spark, root):
+def run_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
     return monthly_orders(_sales(spark, root))
 
 
-def run_monthly_sales_measures(spark, root):
+def run_monthly_sales_measures(spark: SparkSession, root: str) -> DataFrame:
     return monthly_sales_measures(_sales(spark, root))
 
 
-def run_daily_sales_measures(spark, root):
+def run_daily_sales_measures(spark: SparkSession, root: str) -> DataFrame:
     return daily_sales_measures(_sales(spark, root))
 
 
-def run_orders_by_weekday(spark, root):
+def run_orders_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_weekday(_sales(spark, root))
 
 
-def run_month_over_month_revenue(spark, root):
+def run_month_over_month_revenue(spark: SparkSession, root: str) -> DataFrame:
     return month_over_month_revenue(_sales(spark, root))
 
 
-def run_recent_sales(spark, root):
+def run_recent_sales(spark: SparkSession, root: str) -> DataFrame:
     return recent_sales(_sales(spark, root))
 
 
-def run_recent_orders_whole(spark, root):
+def run_recent_orders_whole(spark: SparkSession, root: str) -> DataFrame:
     return recent_orders_whole(_sales(spark, root))
 
 
-def run_city_sales_measures(spark, root):
+def run_city_sales_measures(spark: SparkSession, root: str) -> DataFrame:
     return city_sales_measures(_sales(spark, root), _customers(spark, root))
 
 
-def run_top_cities(spark, root):
+def run_top_cities(spark: SparkSession, root: str) -> DataFrame:
     return top_cities(_sales(spark, root), _customers(spark, root))
 
 
-def run_location_sales_measures(spark, root):
+def run_location_sales_measures(spark: SparkSession, root: str) -> DataFrame:
     return location_sales_measures(_sales(spark, root), _customers(spark, root))
 
 

@@ -308,79 +308,79 @@ def _t(spark: SparkSession, root: str):
             tables.weather_details(spark, root))
 
 
-def run_enriched_sales(spark, root):
+def run_enriched_sales(spark: SparkSession, root: str) -> DataFrame:
     return enriched_sales(*_t(spark, root))
 
 
-def run_orders_by_temperature(spark, root):
+def run_orders_by_temperature(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_temperature(*_t(spark, root))
 
 
-def run_orders_by_weather(spark, root):
+def run_orders_by_weather(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_weather(*_t(spark, root))
 
 
-def run_sales_with_same_day_weather(spark, root):
+def run_sales_with_same_day_weather(spark: SparkSession, root: str) -> DataFrame:
     return sales_with_same_day_weather(*_t(spark, root))
 
 
-def run_orders_by_temperature_same_day(spark, root):
+def run_orders_by_temperature_same_day(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_temperature_same_day(*_t(spark, root))
 
 
-def run_orders_by_weather_same_day(spark, root):
+def run_orders_by_weather_same_day(spark: SparkSession, root: str) -> DataFrame:
     return orders_by_weather_same_day(*_t(spark, root))
 
 
-def run_revenue_by_weather_same_day(spark, root):
+def run_revenue_by_weather_same_day(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_weather_same_day(*_t(spark, root))
 
 
-def run_revenue_by_temperature_same_day(spark, root):
+def run_revenue_by_temperature_same_day(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_temperature_same_day(*_t(spark, root))
 
 
-def run_weather_coverage(spark, root):
+def run_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     return weather_coverage(tables.customer_details(spark, root),
                             tables.weather_details(spark, root))
 
 
-def run_weather_observation_gaps(spark, root):
+def run_weather_observation_gaps(spark: SparkSession, root: str) -> DataFrame:
     return weather_observation_gaps(tables.weather_details(spark, root))
 
 
-def run_temperature_bands(spark, root):
+def run_temperature_bands(spark: SparkSession, root: str) -> DataFrame:
     return temperature_bands(tables.weather_details(spark, root))
 
 
-def run_latest_weather_per_location(spark, root):
+def run_latest_weather_per_location(spark: SparkSession, root: str) -> DataFrame:
     return latest_weather_per_location(tables.weather_details(spark, root))
 
 
-def run_daily_weather_summary(spark, root):
+def run_daily_weather_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily_weather_summary(tables.weather_details(spark, root))
 
 
-def run_customers_with_current_weather(spark, root):
+def run_customers_with_current_weather(spark: SparkSession, root: str) -> DataFrame:
     return customers_with_current_weather(tables.customer_details(spark, root),
                                           tables.weather_details(spark, root))
 
 
-def run_weather_type_distribution(spark, root):
+def run_weather_type_distribution(spark: SparkSession, root: str) -> DataFrame:
     return weather_type_distribution(tables.weather_details(spark, root))
 
 
-def run_customers_without_weather(spark, root):
+def run_customers_without_weather(spark: SparkSession, root: str) -> DataFrame:
     return customers_without_weather(tables.customer_details(spark, root),
                                      tables.weather_details(spark, root))
 
 
-def run_nearest_weather_location(spark, root):
+def run_nearest_weather_location(spark: SparkSession, root: str) -> DataFrame:
     return nearest_weather_location(tables.customer_details(spark, root),
                                     tables.weather_details(spark, root))
 
 
-def run_temperature_order_correlation(spark, root):
+def run_temperature_order_correlation(spark: SparkSession, root: str) -> DataFrame:
     return temperature_order_correlation(*_t(spark, root))
 
 

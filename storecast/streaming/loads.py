@@ -235,13 +235,13 @@ def run_stream(spark: SparkSession, root: str, spec: StreamSpec, source_name: st
     return initial if latest is None else latest
 
 
-def run_stream_sales_files(spark, root):
+def run_stream_sales_files(spark: SparkSession, root: str) -> DataFrame:
     return run_stream(spark, root, SALES, "sales_extract", schemas.SALES_EXTRACT)
 
 
-def run_stream_customer_feed(spark, root):
+def run_stream_customer_feed(spark: SparkSession, root: str) -> DataFrame:
     return run_stream(spark, root, CUSTOMERS, "customer_feed", schemas.CUSTOMER_FEED)
 
 
-def run_stream_weather_responses(spark, root):
+def run_stream_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     return run_stream(spark, root, WEATHER, "weather_responses", schemas.WEATHER_RESPONSES)
