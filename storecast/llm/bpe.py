@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from tokenizers import Tokenizer
 
 from storecast.llm import text_batches as tb
@@ -217,11 +218,11 @@ def _agreement(side: Tokens, window: Tokens, last: bool) -> tuple[int, int] | No
 
 
 def encode_texts(docs: DataFrame, json: str, text_col: str = "text", tokens_col: str = "tokens",
-                 decoded_col: str | None = None, packed: bool = False) -> DataFrame:
+                 decoded_col: str | None = None, packed: bool = False, end_id: int | None = None) -> DataFrame:
     """``docs`` with the token ids of each text, as an array or (``packed``) little-endian 32-bit bytes.
 
-    With ``decoded_col`` the ids are also decoded again, special tokens
-    included.  NULL and empty texts have no ids and decode to the empty
+    ``end_id`` is appended to every row.  With ``decoded_col`` the ids are also
+    decoded again, special tokens included.  NULL and empty texts have no ids and decode to the empty
     string.  Columns of the new names are replaced; all others stay.
     """
     tb.bound_batches(docs.sparkSession)
@@ -234,6 +235,8 @@ def encode_texts(docs: DataFrame, json: str, text_col: str = "text", tokens_col:
         for batch in batches:
             for first, end, data, offsets in tb.slices(batch.column(batch.num_columns - 1), LOOKUP_BYTES):
                 ids, counts = encoder.encode_rows(data, offsets)
+                if end_id is not None:
+                    ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 if packed:
                     tokens = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<i4"))])
@@ -245,7 +248,7 @@ def encode_texts(docs: DataFrame, json: str, text_col: str = "text", tokens_col:
                     columns.append(pa.array(encoder.tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
 
-    schema = docs.select(*kept).schema.add(tokens_col, "binary" if packed else "array<int>")
+    schema = docs.select(*kept).schema.add(tokens_col, BinaryType() if packed else ArrayType(IntegerType()))
     if decoded_col:
         schema = schema.add(decoded_col, "string")
     return docs.select(*kept, docs[text_col].alias("_text_to_encode")).mapInArrow(encode, schema)

@@ -57,30 +57,16 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def word_ranks(docs: DataFrame, text_col: str) -> np.ndarray:
     """How common the words of each hash bucket are in all of ``docs``: four times log2 of their count."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in tb.slices(batch.column(0)):
-                hashes, _ = _words(data, offsets)
-                total += np.bincount((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(total))
-        blocks = np.flatnonzero(total.reshape(-1, BLOCK).any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks, pa.int32()), pa.array(list(total.reshape(-1, BLOCK)[blocks]), pa.list_(pa.int64()))], ["block", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[block] = total.get(block, 0) + counts.values.to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array(list(total.values()), pa.list_(pa.int64()))], ["block", "counts"])
-
-    schema = "block int, counts array<bigint>"
-    table = docs.select(text_col).mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    counts = np.zeros((1 << BUCKET_BITS) // BLOCK * BLOCK, np.int64).reshape(-1, BLOCK)
-    for row in table.collect():  # 64 rows at most
-        counts[row["block"]] = row["counts"]
-    return np.minimum(4 * np.log2(np.maximum(counts.ravel(), 1)), (1 << _RANK_BITS) - 1).astype(np.uint8)
+    def count(batch: pa.RecordBatch, totals: dict[str, np.ndarray]) -> None:
+        for _, _, data, offsets in tb.slices(batch.column(0)):
+            buckets = (_words(data, offsets)[0] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+            counts = np.bincount(buckets, minlength=1 << BUCKET_BITS).reshape(-1, BLOCK)
+            for block, part in enumerate(counts):
+                totals[str(block)] = totals.get(str(block), 0) + part
+
+    sums = tb.sum_vectors(docs.select(text_col), count)
+    counts = np.concatenate([sums.get(str(block), np.zeros(BLOCK, np.int64)) for block in range((1 << BUCKET_BITS) // BLOCK)])
+    return np.minimum(4 * np.log2(np.maximum(counts, 1)), (1 << _RANK_BITS) - 1).astype(np.uint8)
 
 
 def shingle_tokens(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ and hashed with numpy over many rows at a time.  Work goes in slices of about
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,3 +145,31 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         last = tuple(c[-1] for c in columns)
     if held:
         yield pa.concat_tables(held)
+
+
+def sum_vectors(rows: DataFrame, count: Callable[[pa.RecordBatch, dict[str, np.ndarray]], None]) -> dict[str, np.ndarray]:
+    """Sum vectors of counts over all rows, by key.
+
+    ``count`` adds a batch's counts to a task's dictionary.  Keys and lengths
+    must be bounded whatever the table's size: the sums come to the driver.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            count(batch, totals)
+        yield as_batch(totals)
+
+    def per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for key, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[key] = totals.get(key, 0) + counts.values.to_numpy()
+        yield as_batch(totals)
+
+    def as_batch(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.list_(pa.int64()))], ["key", "counts"])
+
+    schema = "key string, counts array<bigint>"
+    sums = rows.mapInArrow(per_task, schema).repartition("key").mapInArrow(per_key, schema)
+    return {row["key"]: np.array(row["counts"], np.int64) for row in sums.collect()}
