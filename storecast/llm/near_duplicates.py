@@ -11,10 +11,13 @@ at least ``threshold`` percent.  The join is a prefix-filtering join:
 3. All sets that share a prefix token meet at the smallest of them, the
    token's *centre*.  Tokens with the same centre need only one meeting, so a
    large group of copies meets a few times and not once per token.
-4. In a meeting, the length, positional and suffix filters rule pairs out and
-   the rest are verified.  A pair that meets at several centres counts at the
-   smallest.  Large meetings are split into blocks that meet in pairs.
-5. Links, one star per group and meeting, are joined into components.
+4. A first meeting holds only prefix tokens.  It drops sets without a partner
+   of fitting length that shares enough of them, so that passages which many
+   documents quote don't bring whole texts together.
+5. The others meet with their texts.  Positional and suffix filters rule pairs
+   out and the rest are verified.  A pair that meets at several centres counts
+   at the smallest.  Large meetings are split into blocks that meet in pairs.
+6. Links, one star per group and meeting, are joined into components.
 
 No pair of documents is ever a row, and every filter only drops pairs that
 cannot reach the threshold, so the components and link counts are exact.
@@ -40,8 +43,8 @@ THRESHOLD = 75
 BUCKET_BITS = 18
 BLOCK = 4096
 
-# Shingles of the documents in one block of a meeting.
-MEETING_SHINGLES = 1_000_000
+# Tokens of the sets in one block of a meeting.
+MEETING_TOKENS = 1_000_000
 
 _RANK_BITS = 7
 _SHINGLE_CODES = np.array([pow(0xC2B2AE3D27D4EB4F, j + 1, 1 << 64) for j in range(SHINGLE_WORDS)], np.uint64)
@@ -125,6 +128,48 @@ def document_sets(docs: DataFrame, ranks: np.ndarray, threshold: int) -> DataFra
         build, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_shingles bigint, set_id bigint, prefix array<bigint>")
 
 
+def _in_common(parts: list[np.ndarray]) -> np.ndarray:
+    """Number of tokens that each two of the parts have in common."""
+    m, flat, of = len(parts), np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    order = np.argsort(flat, kind="stable")
+    flat, of = flat[order], of[order]
+    new = np.concatenate([[True], flat[1:] != flat[:-1]])
+    column = np.cumsum(new) - 1
+    keep = np.bincount(column)[column] > 1
+    column, of = np.cumsum(new & keep)[keep] - 1, of[keep]
+    out = np.zeros((m, m), np.float32)
+    width = max(64, (1 << 22) // m)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        part = np.zeros((m, min(width, int(column[-1]) + 1 - start)), np.float32)
+        part[of[a:b], column[a:b] - start] = 1
+        out += part @ part.T
+    return out
+
+
+def _needed(sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """Tokens that two sets must share to link."""
+    return -(-threshold * np.add.outer(sizes, sizes) // (100 + threshold))
+
+
+def _fitting(sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """Length filter: pairs whose sizes allow a link."""
+    return 100 * np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes)
+
+
+def possible_within(heads: list[np.ndarray], sizes: np.ndarray, allowed: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
+    """Pairs that may link, from the shared tokens among each set's prefix.
+
+    A linked pair shares ``needed`` tokens.  At most ``size - needed`` tokens of
+    a set are missing from the other, so the common tokens begin early in both:
+    enough of them must lie in both prefixes.
+    """
+    spare = _needed(sizes, threshold) - (sizes - _prefix(sizes, threshold))[:, None]
+    pairs = allowed & _fitting(sizes, threshold)
+    np.fill_diagonal(pairs, False)
+    return pairs & (_in_common(heads) >= np.maximum(np.minimum(spare, spare.T), 1)) if pairs.any() else pairs
+
+
 def links_within(tokens: list[np.ndarray], allowed: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
     """Which pairs of token sets (each sorted, rarest first) reach the threshold, as a symmetric matrix.
 
@@ -132,34 +177,14 @@ def links_within(tokens: list[np.ndarray], allowed: np.ndarray, threshold: int =
     """
     m = len(tokens)
     sizes = np.array([len(t) for t in tokens], np.int64)
-    owner = np.repeat(np.arange(m), sizes)
-    low, high = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-    need = -(-threshold * np.add.outer(sizes, sizes) // (100 + threshold))
-    pairs = allowed & (100 * low >= threshold * high)  # length filter
+    need = _needed(sizes, threshold)
+    pairs = allowed & _fitting(sizes, threshold)
     np.fill_diagonal(pairs, False)
 
-    def shared(parts: list[np.ndarray], of: np.ndarray) -> np.ndarray:
-        """Number of tokens that each two of the parts have in common."""
-        flat = np.concatenate(parts)
-        order = np.argsort(flat, kind="stable")
-        flat, of = flat[order], of[order]
-        new = np.concatenate([[True], flat[1:] != flat[:-1]])
-        column = np.cumsum(new) - 1
-        keep = np.bincount(column)[column] > 1
-        column, of = np.cumsum(new & keep)[keep] - 1, of[keep]
-        out = np.zeros((m, m), np.float32)
-        width = max(64, (1 << 22) // m)
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            a, b = np.searchsorted(column, [start, start + width])
-            part = np.zeros((m, min(width, int(column[-1]) + 1 - start)), np.float32)
-            part[of[a:b], column[a:b] - start] = 1
-            out += part @ part.T
-        return out
-
     if not pairs.any():
         return pairs
     heads = _prefix(sizes, threshold)
-    in_prefix = shared([t[:k] for t, k in zip(tokens, heads)], np.repeat(np.arange(m), heads))
+    in_prefix = _in_common([t[:k] for t, k in zip(tokens, heads)])
     pairs &= in_prefix > 0
     if pairs.any():
         # Positional filter: what two prefixes share, and at most all that follows the prefix that ends first.
@@ -177,7 +202,7 @@ def links_within(tokens: list[np.ndarray], allowed: np.ndarray, threshold: int =
             bound += np.minimum.outer(part, part)
         pairs &= bound >= need
     if pairs.any():
-        pairs &= shared(tokens, owner) >= need
+        pairs &= _in_common(tokens) >= need
     return pairs
 
 
@@ -195,28 +220,61 @@ def _stars(links: np.ndarray) -> np.ndarray:
     return label
 
 
-def _meetings(members: DataFrame, ranks: np.ndarray, threshold: int) -> DataFrame:
+MEETING = ["centre", "block_a", "block_b"]
+
+
+def _gather(members: DataFrame, weight: str, limit: int) -> DataFrame:
+    """Bring the sets of each centre together, sorted, in blocks of about ``limit`` of the summed ``weight``."""
+    blocks = members.groupBy("centre").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    return (members.join(blocks, "centre")
+            .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"block_a": F.least("block", "with"), "block_b": F.greatest("block", "with")}).drop("with", "blocks")
+            .repartition(*MEETING).sortWithinPartitions(*MEETING))
+
+
+def _allowed(group: pa.Table) -> np.ndarray:
+    """Pairs that this meeting looks at: across its two blocks, and not together at a smaller centre."""
+    block, centre = group["block"].to_numpy(), group["centre"][0].as_py()
+    one_block = group["block_a"][0].as_py() == group["block_b"][0].as_py()
+    allowed = np.ones((len(group), len(group)), bool) if one_block else np.not_equal.outer(block, block)
+    others: dict[int, list[int]] = {}
+    for row, centres in enumerate(group["centres"].to_pylist()):
+        for c in centres:
+            if c < centre:
+                others.setdefault(c, []).append(row)
+    for rows in others.values():
+        allowed[np.ix_(rows, rows)] = False
+    return allowed
+
+
+def _candidates(members: DataFrame, threshold: int) -> DataFrame:
+    """``set_id, centre`` of the sets that may have a link in a meeting."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in tb.sorted_groups(batches, MEETING):
+            if len(group) < 2:
+                continue
+            heads = [np.asarray(h.values).view(np.uint64) for h in group["heads"]]
+            possible = possible_within(heads, group["size"].to_numpy(), _allowed(group), threshold).any(axis=1)
+            if possible.any():
+                yield from group.select(["set_id", "centre"]).filter(pa.array(possible)).combine_chunks().to_batches()
+
+    return members.mapInArrow(meet, "set_id bigint, centre bigint")
+
+
+def _links(members: DataFrame, ranks: np.ndarray, threshold: int) -> DataFrame:
     """Links found in each meeting: ``set_id, root, n_links``, one row per set with a link."""
     shared = members.sparkSession.sparkContext.broadcast(ranks)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in tb.sorted_groups(batches, ["centre", "block_a", "block_b"]):
+        for group in tb.sorted_groups(batches, MEETING):
             ids, first = np.unique(group["set_id"].to_numpy(), return_index=True)
             if len(ids) < 2:
                 continue
             group = group.take(pa.array(first))
             tokens = [t for _, _, data, offsets in tb.slices(group["text"]) for t in shingle_tokens(data, offsets, shared.value)]
-            block, centre = group["block"].to_numpy(), group["centre"][0].as_py()
-            one_block = group["block_a"][0].as_py() == group["block_b"][0].as_py()
-            allowed = np.ones((len(ids), len(ids)), bool) if one_block else np.not_equal.outer(block, block)
-            others: dict[int, list[int]] = {}
-            for row, centres in enumerate(group["centres"].to_pylist()):
-                for c in centres:
-                    if c < centre:
-                        others.setdefault(c, []).append(row)
-            for rows in others.values():  # these pairs meet at a smaller centre
-                allowed[np.ix_(rows, rows)] = False
-            links = links_within(tokens, allowed, threshold)
+            links = links_within(tokens, _allowed(group), threshold)
             linked = np.flatnonzero(links.any(axis=1))
             if len(linked):
                 yield pa.RecordBatch.from_arrays(
@@ -249,28 +307,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Smallest set at each prefix token; a token of one set leads nowhere.
     by_token = Window.partitionBy("token")
-    meetings = (keyed.where("prefix is not null").select("set_id", F.explode("prefix").alias("token"))
-                .select("set_id", F.min("set_id").over(by_token).alias("centre"), F.max("set_id").over(by_token).alias("other"))
-                .where("centre <> other").select("set_id", "centre").distinct())
-    meetings.write.parquet(f"{work}/meetings")
-    meetings = spark.read.parquet(f"{work}/meetings")
-
+    heads = (keyed.where("prefix is not null").select("set_id", F.explode("prefix").alias("token"))
+             .select("set_id", "token", F.min("set_id").over(by_token).alias("centre"), F.max("set_id").over(by_token).alias("other"))
+             .where("centre <> other").groupBy("set_id").agg(F.collect_set("token").alias("heads"), F.collect_set("centre").alias("centres")))
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
     sets = (keyed.where("n_shingles > 0").groupBy("set_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size"), F.min(order).alias("first")))
-    members = meetings.groupBy("set_id").agg(F.collect_set("centre").alias("centres")).join(sets, "set_id")
-    blocks = (members.select(F.explode("centres").alias("centre"), "size").groupBy("centre")
-              .agg(F.ceil(F.sum("size") / MEETING_SHINGLES).cast("int").alias("blocks")))
+    heads.join(sets, "set_id").write.parquet(f"{work}/heads")
+    members = spark.read.parquet(f"{work}/heads")
+    light = members.select("set_id", "size", "heads", "centres", F.explode("centres").alias("centre"), F.size("heads").alias("weight"))
+    _candidates(_gather(light, "weight", MEETING_TOKENS), threshold).write.parquet(f"{work}/candidates")
+    meetings = spark.read.parquet(f"{work}/candidates").distinct().groupBy("set_id").agg(F.collect_list("centre").alias("meets"))
+
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "text")
+    members = members.drop("heads").join(meetings, "set_id")
     members = (members.join(texts, F.col("first.doc_id").eqNullSafe(F.col("id")) & (F.col("first.text_key") == F.col("key")))
-               .select("set_id", "copies", "centres", "text", F.explode("centres").alias("centre"))
-               .join(blocks, "centre")
-               .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("centre", F.least("block", "with").alias("block_a"), F.greatest("block", "with").alias("block_b"),
-                       "block", "set_id", "copies", "centres", "text"))
-    meeting = ["centre", "block_a", "block_b"]
-    _meetings(members.repartition(*meeting).sortWithinPartitions(*meeting), ranks, threshold).write.parquet(f"{work}/links")
+               .select("set_id", "copies", "size", "centres", "text", F.explode("meets").alias("centre")))
+    _links(_gather(members, "size", MEETING_TOKENS), ranks, threshold).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
     linked = links.select(F.col("set_id").alias("id")).distinct()
