@@ -35,7 +35,7 @@ WINDOW_CHARS = 32
 
 # Pieces that a worker remembers before it starts over, and text that is looked up at once.
 REMEMBERED = 2_000_000
-LOOKUP_BYTES = 4 << 20
+LOOKUP_BYTES = 1 << 20
 
 # What a byte is to a tokenizer that splits words, digits and punctuation.  Latin-1 letters are 0xC3 and a
 # second byte; a stretch with any other byte past ASCII, a quote or part of a special token is left whole.
@@ -157,8 +157,8 @@ class TextEncoder:
         kinds[1:][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = WHOLE  # signs for times and divided by
         whole = np.bitwise_or.reduceat(kinds, starts) & WHOLE > 0  # what follows a stretch is white space: OTHER
         inner = np.zeros(len(data) + 1, np.int8)
-        np.add.at(inner, starts[~whole], 1)
-        np.add.at(inner, ends[~whole], -1)
+        inner[starts[~whole]] += 1
+        inner[ends[~whole]] -= 1
         inner = np.cumsum(inner[:-1], dtype=np.int8) > 0
         cut = np.zeros(len(data), bool)
         cut[1:] = inner[1:] & inner[:-1] & (kinds[1:] != kinds[:-1])
@@ -167,7 +167,9 @@ class TextEncoder:
         capital = np.flatnonzero(inner[1:] & (data[:-1] == 0xC3) & (data[1:] < 0x9F)) + 1
         text[capital] += 0x20
         pieces = np.flatnonzero(cut)
-        stretch = np.searchsorted(starts, pieces, side="right") - 1
+        begins = np.zeros(len(pieces), np.int64)
+        begins[np.searchsorted(pieces, starts)] = 1
+        stretch = np.cumsum(begins) - 1
         stops = np.minimum(np.append(pieces[1:], len(data)), ends[stretch])
         return text, pieces, stops, rows[stretch], inner[pieces] & (kinds[pieces] == LETTER)
 
