@@ -29,8 +29,9 @@ from storecast.llm import text_batches as tb
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Characters in a leaf of the tree, and on each side of a join in its first window.
+# Characters in a leaf of the tree (of a stretch, of a whole text), and on each side of a join in its first window.
 LEAF_CHARS = 256
+TEXT_LEAF_CHARS = 4096
 WINDOW_CHARS = 32
 
 # Pieces that a worker remembers before it starts over, and text that is looked up at once.
@@ -111,9 +112,9 @@ class TextEncoder:
                 return tuple(np.concatenate([x[:head[0]], y[head[1]:tail[1]], z[tail[0]:]]) for x, y, z in parts)
             width *= 2
 
-    def encode_unsplit(self, text: str) -> np.ndarray:
+    def encode_unsplit(self, text: str, leaf_chars: int = LEAF_CHARS) -> np.ndarray:
         """Token ids of one long text by tree concatenation."""
-        cuts = list(range(0, len(text), LEAF_CHARS)) + [len(text)]
+        cuts = list(range(0, len(text), leaf_chars)) + [len(text)]
         parts = self._encode([text[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
         parts = [(ids, a + first, a + end) for a, (ids, first, end) in zip(cuts[:-1], parts)]
         while len(parts) > 1:
@@ -128,16 +129,19 @@ class TextEncoder:
             parts, cuts = joined, cuts[:-1:2] + [cuts[-1]] if len(parts) % 2 == 0 else cuts[::2] + [cuts[-1]]
         return parts[0][0] if parts else np.zeros(0, np.int32)
 
+    def _encode_all(self, texts: list[str], leaf_chars: int) -> list:
+        """Ids of each text: short ones in one call, long ones by tree concatenation."""
+        short = iter(self.tokenizer.encode_batch_fast([t for t in texts if len(t) <= leaf_chars], add_special_tokens=False))
+        return [next(short).ids if len(t) <= leaf_chars else self.encode_unsplit(t, leaf_chars) for t in texts]
+
     def _learn(self, hashes: np.ndarray, texts: list[bytes], words: np.ndarray) -> None:
         """Encode new pieces and remember their ids; ``words`` marks pieces of lower-case letters only."""
         found: list = [None] * len(texts)
         for k in np.flatnonzero(words):
             found[k] = [t.id for t in self.tokenizer.model.tokenize(texts[k].decode("latin-1").translate(BYTE_CHARACTERS))]
         rest = [k for k, ids in enumerate(found) if ids is None]
-        decoded = [texts[k].decode() for k in rest]
-        short = iter(self.tokenizer.encode_batch_fast([t for t in decoded if len(t) <= LEAF_CHARS], add_special_tokens=False))
-        for k, text in zip(rest, decoded):
-            found[k] = next(short).ids if len(text) <= LEAF_CHARS else self.encode_unsplit(text)
+        for k, ids in zip(rest, self._encode_all([texts[k].decode() for k in rest], LEAF_CHARS)):
+            found[k] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ends = self.used + np.cumsum(sizes)
         while ends[-1] > len(self.ids):
@@ -176,8 +180,9 @@ class TextEncoder:
     def encode_rows(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows of a text slice, joined, and the number of ids of each row."""
         if not self.splits:
-            rows = [self.encode_unsplit(data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])]
-            return np.concatenate([np.zeros(0, np.int32), *rows]), np.array([len(r) for r in rows])
+            raw = data.tobytes()
+            rows = self._encode_all([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])], TEXT_LEAF_CHARS)
+            return np.concatenate([np.zeros(0, np.int32), *(np.asarray(r, np.int32) for r in rows)]), np.array([len(r) for r in rows])
         text, starts, ends, rows, words = self._pieces(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)

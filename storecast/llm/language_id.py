@@ -37,6 +37,8 @@ class ContextTrees:
     def __init__(self, langs: list[str], lang: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         """``grams`` are three context bytes and the next byte in 32 bits, with their ``counts`` in each ``lang``."""
         self.langs = langs
+        if not langs:
+            return
         used = np.unique(np.concatenate([(grams >> shift) & 255 for shift in (0, 8, 16, 24)] + [_BEFORE.astype(np.int64)]))
         self.size = size = len(used) + 1  # the last code stands for all bytes never seen
         self.codes = np.full(256, size - 1, np.int64)
