@@ -13,6 +13,9 @@ BAND_260_280 = "Temp - 260-280"
 BAND_280_300 = "Temp - 280-300"
 BAND_ABOVE_300 = "Temp > 300"
 
+# Seconds from 1970 to the start of the year 1 and to the end of 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def temperature_band(temp: Column | str = "temp") -> Column:
     """The report's band of a temperature; NULL for NULL or exactly 240."""
@@ -28,10 +31,12 @@ def local_time(epoch_seconds: Column, offset_seconds: Column) -> Column:
     """Local wall-clock time of an observation as ``timestamp_ntz``.
 
     ``1970-01-01 00:00:00`` plus ``dt + timezone`` seconds, computed without
-    any session time zone, so it is the same in every zone.
+    any session time zone, so it is the same in every zone.  NULL outside the
+    years 1 to 9999.
     """
     seconds = F.try_add(epoch_seconds.try_cast("long"), offset_seconds.try_cast("long"))
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_add("SECOND", seconds, start))
 
 
 def format_time(ts: Column) -> Column:

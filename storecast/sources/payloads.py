@@ -24,26 +24,33 @@ BAD_BODY = "bad_body"
 
 
 def parse_weather_body(body: Column) -> Column:
-    """The body as a struct of :data:`schemas.WEATHER_BODY`; NULL fields where absent."""
-    return F.from_json(body, schemas.WEATHER_BODY)
+    """The body as a struct of :data:`schemas.WEATHER_BODY`; NULL fields where absent.
+
+    Text such as ``"NaN"`` isn't a number.
+    """
+    return F.from_json(body, schemas.WEATHER_BODY, {"allowNonNumericNumbers": "false"})
 
 
 def _is_json_object(body: Column) -> Column:
     # json_object_keys is NULL for anything but a complete JSON object, which
-    # catches truncated bodies that a lenient parse would half-read.
-    return F.json_object_keys(body).isNotNull()
+    # catches truncated bodies that a lenient parse would half-read.  In an
+    # array of its own, text after the object makes a second element or none.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def with_lookup_outcome(responses: DataFrame) -> DataFrame:
     """Add ``_p`` (the parsed body) and ``reason`` (NULL for a successful lookup).
 
     A lookup succeeds when its status is 200 and its body is a JSON object
-    with numeric ``coord.lat``, ``coord.lon``, ``dt`` and ``timezone``.
+    with numeric ``coord.lat``, ``coord.lon``, ``dt`` and ``timezone`` that fit
+    the table's key columns.
     """
     p = F.col("_p")
-    usable = (_is_json_object(F.col("body")) & p["coord"]["lat"].isNotNull()
-              & p["coord"]["lon"].isNotNull() & p["dt"].isNotNull()
-              & p["timezone"].isNotNull())
+    usable = (_is_json_object(F.col("body"))
+              & p["coord"]["lat"].try_cast("decimal(18,4)").isNotNull()
+              & p["coord"]["lon"].try_cast("decimal(18,4)").isNotNull()
+              & local_time(p["dt"], p["timezone"]).isNotNull())
     reason = (F.when(F.col("body").isNull(), F.lit(NO_RESPONSE))
               .when(F.col("status").isNull() | (F.col("status") != 200), F.lit(HTTP_ERROR))
               .when(~F.coalesce(usable, F.lit(False)), F.lit(BAD_BODY)))
@@ -62,7 +69,7 @@ def weather_rows(parsed: Column) -> list[Column]:
         return c.try_cast(scale_type)
 
     return [
-        first["id"].try_cast(T.IntegerType()).alias("weather_id"),
+        F.round(first["id"]).try_cast(T.IntegerType()).alias("weather_id"),
         first["main"].alias("weather_type"),
         first["description"].alias("description"),
         p["base"].alias("base"),

@@ -68,6 +68,11 @@ def test_condition_edge_cases(spark):
     (200, body()[:120], "bad_body"),
     (200, body(lon='"-20.25"'), "bad_body"),
     (200, "[]", "bad_body"),
+    (200, body(lon='"NaN"'), "bad_body"),
+    (200, body(lon="1e30"), "bad_body"),
+    (200, body(epoch="1e15"), "bad_body"),
+    (200, body() + " and more", "bad_body"),
+    (200, body() + "," + body(), "bad_body"),
     (None, body(), "http_error"),
 ])
 def test_failures_and_their_reasons(spark, status, text, reason):
@@ -77,6 +82,11 @@ def test_failures_and_their_reasons(spark, status, text, reason):
     assert [g["reason"] for g in got] == [reason]
 
 
+def test_condition_code_with_a_decimal_point(spark):
+    text = body(weather='[{"id":800.0,"main":"Clear","description":"clear sky"}]')
+    assert ingest.parse_weather_responses(responses(spark, [(200, text)])).first()["weather_id"] == 800
+
+
 def test_customer_records_flatten_with_coordinates_as_decimals(spark):
     # Made-up customer records.
     rows = [(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 1, " Ann\t", "ann", "A@X.COM",
