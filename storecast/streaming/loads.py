@@ -202,6 +202,14 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema,
             .parquet(folder))
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """The part files of a stored table as a stream, whether the table is a folder or one file."""
+    path = tables.table_path(root, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    one_file = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return file_stream(spark, root if one_file else path, f"{name}.parquet" if one_file else "*.parquet", schema)
+
+
 def sales_csv_stream(spark: SparkSession, folder: str,
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Sales CSV files arriving in ``folder``, as a stream in the extract layout.
@@ -226,7 +234,7 @@ def run_stream(spark: SparkSession, root: str, spec: StreamSpec, source_name: st
     work = new_work_dir(spark, f"stream_{spec.table}")
     store = TableStore(spark, f"{work}/store", database=f"stream_{work.rsplit('-', 1)[-1]}")
     initial = tables.read_table(spark, root, spec.table)
-    source = file_stream(spark, root, f"{source_name}.parquet", source_schema)
+    source = table_stream(spark, root, source_name, source_schema)
     query = start_load_stream(store, spec, initial, source, f"{work}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
