@@ -120,6 +120,24 @@ def _base(store: TableStore, table: str, initial: DataFrame | None) -> DataFrame
     return initial
 
 
+def _publish(store: TableStore, table: str, target: DataFrame, staged: DataFrame, status: DataFrame,
+             run_id: str, keys: list[str], batch_cols: list[str], columns: list[str],
+             sort_cols: list[str], version: str | None, part: str | None) -> DataFrame:
+    """Merge the accepted rows into the target: write, record the batches, then switch.
+
+    A published table stays untouched when no batch brought a row.
+    """
+    def audit() -> None:
+        store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, batch_cols), part)
+
+    if version is None and store.exists(table) and staged.isEmpty():
+        audit()
+        store.rows_written[table] = target.count()
+        return target
+    merged = apply_ordered_batches(target, staged, keys, batch_cols)
+    return store.publish(table, merged.select(*columns), sort_cols, version, before_switch=audit)
+
+
 # --------------------------------------------------------------------------
 # Sales
 
@@ -139,7 +157,7 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
     run_id = run_id or _run_id()
     table = "sales_order"
     rules = rules_for(schemas.SALES_NOT_NULL, schemas.SALES_MAX_LENGTH)
-    rows = extract.select("file_name", "landed_at", *schemas.SALES_COLUMNS)
+    rows = _repair_text(extract.select("file_name", "landed_at", *schemas.SALES_COLUMNS), ["product_id"])
     status = store.stage(f"{table}_batches", _batch_status(rows, SALES_BATCH, rules))
 
     rejected = status.where(F.col("status") == REJECTED).select(*SALES_BATCH, "reason")
@@ -147,14 +165,10 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
                      part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*SALES_BATCH)
-    batch_rows = _repair_text(rows.join(accepted, SALES_BATCH, "left_semi"), ["product_id"])
-    staged = store.stage(table, batch_rows)
+    staged = store.stage(table, rows.join(accepted, SALES_BATCH, "left_semi"))
     target = base if base is not None else _base(store, table, initial)
-    merged = apply_ordered_batches(target, staged, schemas.SALES_KEY, SALES_BATCH)
-    published = store.publish(table, merged.select(*schemas.SALES_COLUMNS), schemas.SALES_SORT,
-                              version)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, SALES_BATCH),
-                       part)
+    published = _publish(store, table, target, staged, status, run_id, schemas.SALES_KEY, SALES_BATCH,
+                         schemas.SALES_COLUMNS, schemas.SALES_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad,
                       rows_after=store.rows_written[table])
@@ -185,11 +199,8 @@ def load_customer_feed(store: TableStore, feed: DataFrame, initial: DataFrame |
     accepted = status.where(F.col("status") == ACCEPTED).select(*CUSTOMER_BATCH)
     staged = store.stage(table, rows.join(accepted, CUSTOMER_BATCH, "left_semi"))
     target = base if base is not None else _base(store, table, initial)
-    merged = apply_ordered_batches(target, staged, schemas.CUSTOMER_KEY, CUSTOMER_BATCH)
-    published = store.publish(table, merged.select(*schemas.CUSTOMER_COLUMNS),
-                              schemas.CUSTOMER_SORT, version)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, CUSTOMER_BATCH),
-                       part)
+    published = _publish(store, table, target, staged, status, run_id, schemas.CUSTOMER_KEY, CUSTOMER_BATCH,
+                         schemas.CUSTOMER_COLUMNS, schemas.CUSTOMER_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad,
                       rows_after=store.rows_written[table])
@@ -265,11 +276,8 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
     accepted = status.where(F.col("status") == ACCEPTED).select(*WEATHER_BATCH)
     staged = store.stage(table, rows.join(accepted, WEATHER_BATCH, "left_semi"))
     target = base if base is not None else _base(store, table, initial)
-    merged = apply_ordered_batches(target, staged, schemas.WEATHER_KEY, WEATHER_BATCH)
-    published = store.publish(table, merged.select(*schemas.WEATHER_COLUMNS),
-                              schemas.WEATHER_SORT, version)
-    store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
-                       part)
+    published = _publish(store, table, target, staged, status, run_id, schemas.WEATHER_KEY, WEATHER_BATCH,
+                         schemas.WEATHER_COLUMNS, schemas.WEATHER_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed,
                       rows_after=store.rows_written[table])

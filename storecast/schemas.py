@@ -108,7 +108,7 @@ WEATHER_BODY = T.StructType([
         T.StructField("lon", T.DoubleType()),
     ])),
     T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()),
+        T.StructField("id", T.DoubleType()),
         T.StructField("main", T.StringType()),
         T.StructField("description", T.StringType()),
     ]))),
@@ -153,7 +153,8 @@ SALES_KEY = ["order_id"]
 CUSTOMER_KEY = ["id"]
 WEATHER_KEY = ["date", "lat", "lon"]
 
-# Sort order each target table is written in, for data skipping.
-SALES_SORT = ["order_date"]
+# Sort order each target table is written in, for data skipping.  The second
+# sales column spreads a busy date over several tasks.
+SALES_SORT = ["order_date", "order_id"]
 CUSTOMER_SORT = ["id"]
 WEATHER_SORT = ["date"]

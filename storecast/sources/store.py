@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,9 +107,13 @@ class TableStore:
                 self.create_if_absent(name, schema)
 
     def publish(self, table: str, df: DataFrame, sort_cols: list[str],
-                version: str | None = None) -> DataFrame:
+                version: str | None = None,
+                before_switch: Callable[[], None] | None = None) -> DataFrame:
         """Write ``df`` as a new version sorted by ``sort_cols``, then switch to it.
 
+        ``before_switch`` runs between the two; if it fails, the table stays
+        as it was.
+
         ``version`` names the version folder; a stream passes one derived
         from its batch id, so a replayed batch rewrites the same folder
         instead of adding another.  Returns the new version read back from
@@ -116,6 +121,8 @@ class TableStore:
         """
         self._create_database()
         path = self._write_version(table, df, sort_cols, version)
+        if before_switch is not None:
+            before_switch()
         self._register(table, path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal as D
 
 import duckdb
+import pytest
 
 from storecast import schemas
 from storecast.plans import loads
@@ -215,3 +216,31 @@ def test_published_files_are_capped_and_stay_in_order(spark, sf001):
               .fetchall()[0] for f in files]
     bounds = [b for b in bounds if b[0] is not None]
     assert all(a[1] <= b[0] for a, b in zip(bounds, bounds[1:]))
+
+
+def _one_file(spark, order_id):
+    rows = [("new.csv", dt.datetime(2024, 1, 2, tzinfo=UTC), order_id, 1, "A", D("1"), D("2.00"), dt.datetime(2024, 1, 1))]
+    return spark.createDataFrame(rows, schemas.SALES_EXTRACT)
+
+
+def test_a_failed_audit_leaves_the_table_as_it_was(spark, monkeypatch):
+    store = _store(spark, "failed_audit")
+    initial = spark.createDataFrame([], schemas.SALES_ORDER)
+    loads.load_sales_files(store, _one_file(spark, 1), initial)
+
+    def fail(*args):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(store, "append_audit", fail)
+    with pytest.raises(OSError):
+        loads.load_sales_files(store, _one_file(spark, 2))
+    assert [r["order_id"] for r in store.current("sales_order").collect()] == [1]
+
+
+def test_a_load_without_accepted_rows_writes_no_version(spark):
+    store = _store(spark, "empty_load")
+    loads.load_sales_files(store, _one_file(spark, 1), spark.createDataFrame([], schemas.SALES_ORDER))
+    before = store.current("sales_order").inputFiles()
+    result = loads.load_sales_files(store, _one_file(spark, None))
+    assert result.batches_rejected == 1 and result.rows_after == 1
+    assert store.current("sales_order").inputFiles() == before
