@@ -12,7 +12,7 @@ Layout:
 * ``sources``   -- reading the tables, CSV extracts, JSON payloads, lookups and JDBC.
 * ``functions`` -- column expressions: measures, temperature bands, time, geo, text.
 * ``operators`` -- reusable DataFrame operators: upserts, validation, joins,
-  latest-row selection, connected components, sketches.
+  latest-row selection, connected components.
 * ``plans``     -- the named reports and jobs built from the operators.
 * ``streaming`` -- restartable Structured Streaming versions of the loads.
 """

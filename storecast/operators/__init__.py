@@ -1 +1 @@
-"""Reusable DataFrame operators: upserts, validation, joins, graphs and sketches."""
+"""Reusable DataFrame operators: upserts, validation, joins and graphs."""

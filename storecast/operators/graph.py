@@ -16,9 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
@@ -55,7 +52,7 @@ def _fingerprint(edges: DataFrame) -> tuple[int, int, int]:
     return int(row["n"]), int(row["x"]), int(row["s"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+def connected_components(nodes: DataFrame, edges: DataFrame,
                          checkpoint: bool = True) -> DataFrame:
     """Smallest node of each node's component.
 
@@ -70,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     if checkpoint:
         current = current.checkpoint()
     previous = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current))
         if checkpoint:
             current = current.checkpoint()
@@ -78,8 +75,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if now == previous:
             break
         previous = now
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every component is a star: each non-centre node has
     # exactly one edge, to the centre, which is the component's smallest node.
     centre = current.groupBy("src").agg(F.min("dst").alias("component"))

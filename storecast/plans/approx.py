@@ -2,10 +2,7 @@
 
 Distinct counts here run over data already reduced to distinct pairs or
 many small groups, where an exact two-level count is cheaper than a
-HyperLogLog sketch per group (the sketch operator for few groups over raw
-rows is :func:`storecast.operators.sketches.approx_distinct`); quantiles use
-Spark's
-Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
+HyperLogLog sketch per group; quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
 input values; the sampled totals use a seeded Bernoulli sample.
 """
 
@@ -45,8 +42,7 @@ def approx_distinct_customers_by_city(sales: DataFrame, customers: DataFrame) ->
     reduced to their distinct customer ids (de-duplicated map-side); the
     per-city count then runs over at most one row per customer and city,
     where an exact count costs no more than a sketch and meets any error
-    bound.  For distinct counts over raw rows with few groups, see
-    :func:`storecast.operators.sketches.approx_distinct`.
+    bound.
     """
     buyers = sales.select("customer_id").distinct()
     cities = customers.select("id", "city").distinct()
@@ -81,9 +77,14 @@ def approx_heavy_products(sales: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 
 def sampled_lifetime_kpis(sales: DataFrame, fraction: float = SAMPLE_FRACTION,
-                          seed: int = SAMPLE_SEED) -> DataFrame:
-    """Lifetime revenue and quantity estimated from a seeded Bernoulli sample."""
-    sample = sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+                          seed: int = SAMPLE_SEED, row_id: str = "row_id") -> DataFrame:
+    """Lifetime revenue and quantity estimated from a seeded Bernoulli sample.
+
+    A row is drawn by a hash of the seed and its ``row_id``, so the sample is
+    the same however the table is split into tasks.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(1 << 40)) / float(1 << 40)
+    sample = sales.where(drawn < fraction)
     return sample.agg(
         F.count(F.lit(1)).cast("long").alias("sampled_rows"),
         (F.coalesce(F.sum(F.col("price").cast("double")), F.lit(0.0)) / fraction).alias("rev_est"),
@@ -109,4 +110,5 @@ def run_approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sampled_lifetime_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return sampled_lifetime_kpis(tables.sales_order(spark, root))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return sampled_lifetime_kpis(tables.sales_order(spark, root).select("price", "quantity", place.alias("row_id")))

@@ -113,13 +113,14 @@ def place_day_demand(sales: DataFrame, customers: DataFrame, weather: DataFrame)
             .withColumn("orders", F.coalesce("orders", F.lit(0)).cast("double")))
 
 
-def _demand_pipeline() -> Pipeline:
+def _demand_pipeline(several_types: bool) -> Pipeline:
+    types = [OneHotEncoder(inputCols=["_type_idx"], outputCols=["_type_vec"], dropLast=True)]
     return Pipeline(stages=[
         StringIndexer(inputCol="weather_type", outputCol="_type_idx",
                       stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["_type_idx"], outputCols=["_type_vec"], dropLast=True),
-        VectorAssembler(inputCols=["_type_vec", "temp_c", "humidity_p", "wind_speed_f"],
-                        outputCol="_features", handleInvalid="skip"),
+        *(types if several_types else []),  # a single condition has no effect to tell apart
+        VectorAssembler(inputCols=["_type_vec"] * several_types + ["temp_c", "humidity_p", "wind_speed_f"],
+                        outputCol="_features"),
         GeneralizedLinearRegression(family="poisson", link="log", featuresCol="_features",
                                     labelCol="orders", offsetCol="_log_customers",
                                     predictionCol="predicted_orders", maxIter=50,
@@ -128,19 +129,24 @@ def _demand_pipeline() -> Pipeline:
 
 
 def _demand_features(table: DataFrame) -> DataFrame:
-    return table.where(F.col("temp").isNotNull() & (F.col("customers") > 0)).withColumns({
+    def known(column: str, otherwise: float):
+        # An unmeasured value counts as the mean of the measured ones.
+        return F.coalesce(F.col(column), table.select(F.avg(column)).scalar(), F.lit(otherwise))
+
+    return table.where(F.col("customers") > 0).withColumns({
         # Centre temperature on 280 K and scale the others, so the fitted
         # coefficients read as effects per 10 K, per 10 % humidity and per m/s.
-        "temp_c": (F.col("temp") - 280.0) / 10.0,
-        "humidity_p": F.coalesce(F.col("humidity"), F.lit(0.0)) / 10.0,
-        "wind_speed_f": F.coalesce(F.col("wind_speed"), F.lit(0.0)),
+        "temp_c": (known("temp", 280.0) - 280.0) / 10.0,
+        "humidity_p": known("humidity", 0.0) / 10.0,
+        "wind_speed_f": known("wind_speed", 0.0),
         "_log_customers": F.log(F.col("customers").cast("double")),
     })
 
 
 def fit_demand_model(table: DataFrame):
     """A Poisson model of daily orders per customer at a place, by weather."""
-    return _demand_pipeline().fit(_demand_features(table))
+    several = table.select("weather_type").distinct().limit(2).count() > 1
+    return _demand_pipeline(several).fit(_demand_features(table))
 
 
 def weather_demand_model(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
@@ -175,10 +181,16 @@ def weather_demand_model(sales: DataFrame, customers: DataFrame, weather: DataFr
 
 
 def daily_history(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
-    """Distinct orders per calendar day, with the day's customer-weighted mean temperature."""
+    """Distinct orders per calendar day, with the day's customer-weighted mean temperature.
+
+    Days without orders between the first and the last count 0.
+    """
     orders = (sales.where(F.col("order_date").isNotNull())
               .groupBy(calendar_day("order_date").alias("day"))
               .agg(F.count_distinct("order_id").cast("double").alias("orders")))
+    days = orders.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    days = days.select(F.explode(F.sequence("a", "b")).alias("day"))
+    orders = days.join(orders, "day", "left").withColumn("orders", F.coalesce("orders", F.lit(0.0)))
     people = (customers.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
               .groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("_n")))
     temps = (weather.where(F.col("temp").isNotNull())

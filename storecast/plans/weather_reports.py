@@ -271,10 +271,10 @@ def temperature_order_correlation(sales: DataFrame, customers: DataFrame,
     """Per observed place, Pearson correlation of daily mean temperature and daily orders.
 
     Days are those with a non-NULL temperature at the place; a day without
-    orders counts 0.  NULL below three days or with a constant series.
+    orders counts 0.  NULL below three days or with a constant series; a place
+    that never has a temperature has 0 days.
     """
-    temps = (weather.where(F.col("temp").isNotNull())
-             .groupBy("lat", "lon", calendar_day("date").alias("day"))
+    temps = (weather.groupBy("lat", "lon", calendar_day("date").alias("day"))
              .agg(F.avg(F.col("temp").cast("double")).alias("x")))
     orders = (sales.where(F.col("order_date").isNotNull())
               .select("customer_id", "order_id", calendar_day("order_date").alias("day"))
@@ -284,13 +284,14 @@ def temperature_order_correlation(sales: DataFrame, customers: DataFrame,
                     .groupBy("lat", "lon", "day")
                     .agg(F.count_distinct("order_id").alias("_orders")))
     joined = temps.join(daily_orders, ["lat", "lon", "day"], "left").withColumn(
-        "y", F.coalesce(F.col("_orders"), F.lit(0)).cast("double"))
+        "y", F.when(F.col("x").isNotNull(), F.coalesce(F.col("_orders"), F.lit(0)).cast("double")))
     stats = joined.groupBy("lat", "lon").agg(
-        F.count(F.lit(1)).cast("long").alias("days"),
+        F.count("x").cast("long").alias("days"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
-        F.corr("x", "y").alias("_r"))
+        F.covar_pop("x", "y").alias("_xy"))
     usable = (F.col("days") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("lat", "lon", "days", F.when(usable, F.col("_r")).alias("r"))
+    r = F.try_divide(F.col("_xy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return stats.select("lat", "lon", "days", F.when(usable, r).alias("r"))
 
 
 def nearest_weather_location(customers: DataFrame, weather: DataFrame) -> DataFrame:
@@ -526,14 +527,14 @@ WHERE NOT EXISTS (SELECT 1 FROM weather_details w WHERE w.lat = c.lat AND w.lon
 
 TEMPERATURE_ORDER_CORRELATION_SQL = """
 WITH t AS (SELECT lat, lon, CAST(date AS DATE) AS day, avg(CAST(temp AS DOUBLE)) AS x
-           FROM weather_details WHERE temp IS NOT NULL GROUP BY 1, 2, 3),
+           FROM weather_details GROUP BY 1, 2, 3),
 o AS (SELECT c.lat, c.lon, CAST(s.order_date AS DATE) AS day, count(DISTINCT s.order_id) AS n
       FROM sales_order s JOIN customer_details c ON c.id = s.customer_id
       WHERE s.order_date IS NOT NULL GROUP BY 1, 2, 3),
-j AS (SELECT t.lat, t.lon, t.x, CAST(coalesce(o.n, 0) AS DOUBLE) AS y
+j AS (SELECT t.lat, t.lon, t.x, CASE WHEN t.x IS NOT NULL THEN CAST(coalesce(o.n, 0) AS DOUBLE) END AS y
       FROM t LEFT JOIN o ON o.lat = t.lat AND o.lon = t.lon AND o.day = t.day)
-SELECT lat, lon, CAST(count(*) AS BIGINT) AS days,
-       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
+SELECT lat, lon, CAST(count(x) AS BIGINT) AS days,
+       CASE WHEN count(x) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
 FROM j GROUP BY lat, lon
 """
 

@@ -1,4 +1,4 @@
-"""Operators checked against brute force: nearest places, identity groups, sketches, extracts."""
+"""Operators checked against brute force: nearest places, identity groups, extracts."""
 
 from __future__ import annotations
 
@@ -136,7 +136,9 @@ def test_sampled_totals_within_three_percent_on_a_million_rows(spark, sf01):
     # A million-row table derived from the sales by repeating them with
     # distinct copies of each row.
     base = sales_order(spark, sf01)
-    big = base.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(20)))).drop("_copy")
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    big = (base.withColumn("place", place).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(20))))
+           .withColumn("row_id", F.xxhash64("place", "_copy")).drop("_copy", "place"))
     n = big.count()
     assert n >= 1_000_000
     est = approx.sampled_lifetime_kpis(big).first()
@@ -145,8 +147,8 @@ def test_sampled_totals_within_three_percent_on_a_million_rows(spark, sf01):
     assert abs(est["rev_est"] - exact["rev"]) <= 0.03 * exact["rev"]
     assert abs(est["qty_est"] - exact["qty"]) <= 0.03 * exact["qty"]
     assert abs(est["sampled_rows"] - 0.01 * n) <= 0.03 * 0.01 * n
-    again = approx.sampled_lifetime_kpis(big).first()
-    assert again == est
+    again = approx.sampled_lifetime_kpis(big.repartition(7)).first()
+    assert again["sampled_rows"] == est["sampled_rows"]
 
 
 def test_extract_round_trip_keeps_awkward_text(spark):
@@ -209,19 +211,3 @@ def test_approximate_customers_by_city_within_five_percent(spark, odd):
            for r in approx.approx_distinct_customers_by_city(sales, cust).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-
-
-def test_sketch_counts_with_exact_small_groups(spark, sf01):
-    from storecast.operators.sketches import approx_distinct
-    sales = tables.sales_order(spark, sf01).withColumn("bucket", F.col("order_id") % 7)
-    exact = {r["bucket"]: r["n"] for r in
-             sales.groupBy("bucket").agg(F.count_distinct("customer_id").alias("n")).collect()}
-    got = {r["bucket"]: r["est"] for r in
-           approx_distinct(sales, ["bucket"], "customer_id", "est", 0.01,
-                           exact_below=5000).collect()}
-    assert got == {k: float(v) for k, v in exact.items()}  # groups under 5000 are exact
-    big = {r["bucket"]: r["est"] for r in
-           approx_distinct(sales, ["bucket"], "order_id", "est", 0.01, exact_below=10).collect()}
-    want = {r["bucket"]: r["n"] for r in
-            sales.groupBy("bucket").agg(F.count_distinct("order_id").alias("n")).collect()}
-    assert all(abs(big[k] - want[k]) <= 0.05 * want[k] for k in want)

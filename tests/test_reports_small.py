@@ -7,9 +7,10 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from storecast import schemas
 from storecast.functions.weather import temperature_band
-from storecast.plans import approx, sales_reports as sr, weather_reports as wr
-from tests.fixtures import frames
+from storecast.plans import approx, demand, sales_reports as sr, weather_reports as wr
+from tests.fixtures import frames, weather_row
 
 
 def _measures(rows, key):
@@ -133,3 +134,31 @@ def test_heavy_products_are_exact(spark, sf001):
     got = {r["product_id"]: r["qty_est"] for r in approx.approx_heavy_products(sales).collect()}
     assert set(got) == set(want)
     assert all(abs(got[p] - want[p]) <= 0.001 * total for p in want)
+
+
+def test_temperature_order_correlation_by_hand(spark):
+    # Days 1 to 4 at one place: temperatures 1, 2, 3, 4 and orders 0, 1, 1, 2 give r = 3 / sqrt(5 * 2).
+    def place(lat, temps):
+        return [weather_row(lat, "0", f"2023-01-0{n + 1} 09:00:00", t, "Clear") for n, t in enumerate(temps)]
+
+    weather = [*place("1", [D("1"), D("2"), D("3"), D("4")]), *place("2", [D("5"), D("5"), D("5")]),
+               *place("3", [None, None, None]), *place("4", [D("1"), D("2")]), *place("5", [D("1"), D("2"), D("3"), None])]
+    customers = [(n, None, None, None, None, None, None, None, D(n), D("0")) for n in range(1, 5)]
+    sales = [(k, 1, "A", D("1"), D("1"), dt.datetime(2023, 1, day)) for k, day in enumerate([2, 3, 4, 4])]
+    got = wr.temperature_order_correlation(
+        spark.createDataFrame(sales, schemas.SALES_ORDER), spark.createDataFrame(customers, schemas.CUSTOMER_DETAILS),
+        spark.createDataFrame(weather, schemas.WEATHER_DETAILS)).collect()
+    assert {int(r["lat"]): (r["days"], r["r"] and round(r["r"], 6)) for r in got} == {
+        1: (4, 0.948683), 2: (3, None), 3: (0, None), 4: (2, None), 5: (3, None)}
+
+
+def test_days_without_orders_count_in_the_forecast_history(spark):
+    sales, customers, weather = frames(spark)
+    history = {r["day"]: r["orders"] for r in demand.daily_history(sales, customers, weather).collect()}
+    assert len(history) == 56 and sum(history.values()) == 5 and history[dt.date(2023, 1, 6)] == 0
+
+
+def test_demand_model_with_one_condition(spark):
+    sales, customers, weather = frames(spark)
+    terms = demand.weather_demand_model(sales, customers, weather.withColumn("weather_type", F.lit("Clear"))).collect()
+    assert [r["term"] for r in terms] == ["intercept", "temp_per_10K", "humidity_per_10pct", "wind_speed_per_ms"]
