@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.operators.graph import connected_components
-from storecast.operators.spatial import nearest_places
+from storecast.operators.spatial import nearest_places, pairs_to_compare
 from storecast.plans import approx, customers, exports
 from storecast.session import new_work_dir
 from storecast.sources import tables
@@ -63,6 +63,17 @@ def test_nearest_places_empty_when_nothing_is_observed(spark):
     assert nearest_places(q, q.where("false")).count() == 0
 
 
+def test_remote_and_dense_places_are_compared_with_few_others(spark):
+    # 2,000 places in one city, asked for by 1,000 places overseas and 1,000 in the same city.
+    def city(n, lat, lon, names):
+        return spark.range(n).selectExpr(f"cast({lat} + (id % 50) * 0.001 as decimal(18,4)) as {names[0]}",
+                                         f"cast({lon} + (id div 50) * 0.001 as decimal(18,4)) as {names[1]}")
+
+    places = city(2_000, 48, 11, ("w_lat", "w_lon"))
+    queries = city(1_000, -33, 151, ("lat", "lon")).unionByName(city(1_000, 48.0003, 11.0003, ("lat", "lon")))
+    assert pairs_to_compare(queries, places).count() < 0.05 * 2_000 * 2_000
+
+
 def _union_find(n_nodes, pairs):
     parent = list(range(n_nodes))
 
