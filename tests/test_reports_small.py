@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.functions.weather import temperature_band
-from storecast.plans import approx, demand, sales_reports as sr, weather_reports as wr
+from storecast.plans import approx, demand, quality, sales_reports as sr, weather_reports as wr
 from tests.fixtures import frames, weather_row
 
 
@@ -162,3 +162,58 @@ def test_demand_model_with_one_condition(spark):
     sales, customers, weather = frames(spark)
     terms = demand.weather_demand_model(sales, customers, weather.withColumn("weather_type", F.lit("Clear"))).collect()
     assert [r["term"] for r in terms] == ["intercept", "temp_per_10K", "humidity_per_10pct", "wind_speed_per_ms"]
+
+
+def test_weather_coverage_gaps_and_shares(spark):
+    _, customers, weather = frames(spark)
+    days = {r["day"]: tuple(r)[1:4] for r in wr.weather_coverage(customers, weather).collect()}
+    assert days == {dt.date(2023, 1, 5): (3, 1, 1), dt.date(2023, 1, 20): (3, 1, 1), dt.date(2023, 2, 15): (3, 1, 2)}
+    gaps = wr.weather_observation_gaps(weather).collect()
+    assert sorted(r["day"] for r in gaps) == [dt.date(2023, 1, day) for day in range(6, 20)]
+    shares = {r["weather_type"]: (r["observations"], r["share"]) for r in wr.weather_type_distribution(weather).collect()}
+    assert shares == {"Snow": (1, 0.5), "Clouds": (1, 0.5), "Clear": (1, 1.0)}
+
+
+def test_revenue_against_the_month_before(spark):
+    rows = [(1, 1, "A", D("1"), D(price), dt.datetime(2023, month, 3))
+            for month, price in [(1, "10"), (2, "15"), (4, "7"), (5, "0"), (6, "3")]]
+    sales = spark.createDataFrame(rows, schemas.SALES_ORDER)
+    got = {r["month"].month: (r["prev_rev"], r["change_pct"]) for r in sr.month_over_month_revenue(sales).collect()}
+    # Nothing to compare April with; no change from nothing in June.
+    assert got == {1: (None, None), 2: (D("10"), 50.0), 4: (None, None), 5: (D("7"), -100.0), 6: (D("0"), None)}
+
+
+def test_returning_customers(spark):
+    sales, _, _ = frames(spark)
+    cohorts = {(r["cohort_month"].month, r["month_offset"]): r["customers"] for r in sr.customer_cohorts(sales).collect()}
+    assert cohorts == {(1, 0): 1, (1, 1): 1, (2, 0): 2, (3, 0): 1}
+    assert tuple(sr.repeat_customer_share(sales).first()) == (4, 1, 0.25)
+
+
+def test_measures_of_cities_and_places(spark):
+    sales, customers, _ = frames(spark)
+    cities = _measures(sr.city_sales_measures(sales, customers).collect(), "city")
+    assert cities == {"North": (3, D("8"), D("47.50"), D("15.8"), D("2.7")),
+                      "South": (1, D("3"), D("5.49"), D("5.5"), D("3.0")), None: (1, D("5"), None, None, D("5.0"))}
+    places = {int(r["lat"]): tuple(r)[2:] for r in sr.location_sales_measures(sales, customers).collect()}
+    assert places == {10: (1, 2, D("7"), D("40.50")), 30: (1, 1, D("3"), D("5.49")), 0: (1, 1, D("1"), D("7.00"))}
+
+
+def test_late_split_and_restated_orders(spark):
+    sales, _, _ = frames(spark)
+    landed = dt.datetime(2024, 1, 10, 5, tzinfo=dt.timezone.utc)
+    lines = [("a.csv", 1, dt.datetime(2023, 11, 1)), ("a.csv", 7, dt.datetime(2024, 1, 9)),
+             ("b.csv", 7, dt.datetime(2024, 1, 9)), ("b.csv", None, None)]
+    extract = spark.createDataFrame([(name, landed, order, 1, "A", D("1"), D("1"), day) for name, order, day in lines],
+                                    schemas.SALES_EXTRACT)
+    assert [(r["order_id"], r["days_late"]) for r in quality.late_sales_lines(extract).collect()] == [(1, 70)]
+    assert [r["order_id"] for r in quality.split_orders(extract).collect()] == [7]
+    assert [tuple(r) for r in quality.restated_orders(sales, extract).collect()] == [(1, 2, 1, 1)]
+
+
+def test_recent_orders_are_kept_whole(spark):
+    rows = [(n, 1, "A", D("1"), D("1"), day) for n, day in
+            [(1, dt.datetime(2023, 1, 1)), (1, dt.datetime(2023, 12, 30)), (2, dt.datetime(2023, 1, 1)), (3, None)]]
+    sales = spark.createDataFrame(rows, schemas.SALES_ORDER)
+    got = sr.recent_orders_whole(sales, dt.datetime(2023, 12, 31), 7).collect()
+    assert [r["order_id"] for r in got] == [1, 1]
