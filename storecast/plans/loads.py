@@ -38,6 +38,7 @@ from storecast.operators.upsert import apply_ordered_batches
 from storecast.operators.validate import Rule, rules_for
 from storecast.session import new_work_dir
 from storecast.sources import payloads, tables
+from storecast.sources.lookup import Fetch, customer_records, fetch_pages, fetch_weather
 from storecast.sources.store import TableStore
 from storecast.plans.ingest import PARSED_WEATHER_CTE_SQL, WEATHER_COLUMNS_SQL
 
@@ -287,32 +288,50 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
 # Fetching and loading in one run
 
 
-def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch, requested_at,
+def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch: Fetch, requested_at: dt.datetime,
                            initial: DataFrame | None = None, partitions: int = 8,
-                           run_id: str | None = None) -> LoadResult:
+                           run_id: str | None = None, groups: int = 10) -> LoadResult:
     """Look up the weather at every distinct customer place and load it.
 
     Each place is requested once.  The responses are stored as received
-    (``<store>/_raw/weather_responses/run=<run_id>``) and the load parses
-    that stored copy, so no lookup is repeated to re-read a body.  Running
-    again with the same ``run_id`` (after a failure past the lookups) reuses
-    the stored responses instead of calling the service again.
+    (``<store>/_raw/weather_responses/run=<run_id>``), in ``groups`` of
+    places, and the load parses that stored copy.  Running again with the
+    same ``run_id`` asks only for the places without a stored response, so a
+    failure repeats the calls of one group at most.
     """
-    from pyspark.errors import AnalysisException
-
-    from storecast.sources.lookup import fetch_weather
-
     run_id = run_id or _run_id()
     raw_dir = f"{store.root}/_raw/weather_responses/run={run_id}"
     reader = store.spark.read.schema(schemas.WEATHER_RESPONSES)
-    try:
-        stored = reader.parquet(raw_dir)
-        stored.schema
-    except AnalysisException:
-        fetch_weather(customers, fetch, requested_at, partitions).write.mode(
-            "errorifexists").parquet(raw_dir)
-        stored = reader.parquet(raw_dir)
-    return load_weather_responses(store, stored, initial, run_id, fail_on_dead_day=True)
+    # An empty first part, so that there is always something to read.
+    store.spark.createDataFrame([], schemas.WEATHER_RESPONSES).write.mode("append").parquet(raw_dir)
+    places = customers.select("lat", "lon").where("lat is not null and lon is not null").distinct()
+    for group in range(groups):
+        stored = reader.parquet(raw_dir).select(F.col("req_lat").cast("decimal(18,4)").alias("lat"),
+                                                F.col("req_lon").cast("decimal(18,4)").alias("lon"))
+        missing = (places.where(F.pmod(F.xxhash64("lat", "lon"), F.lit(groups)) == group)
+                   .join(stored, ["lat", "lon"], "left_anti"))
+        fetch_weather(missing, fetch, requested_at, partitions).write.mode("append").parquet(raw_dir)
+    return load_weather_responses(store, reader.parquet(raw_dir), initial, run_id, fail_on_dead_day=True)
+
+
+def fetch_and_load_customers_and_weather(store: TableStore, urls: DataFrame, fetch: Fetch, requested_at: dt.datetime,
+                                         partitions: int = 8, run_id: str | None = None) -> list[LoadResult]:
+    """Fetch the customers, load them, then look up and load the weather at their places.
+
+    ``urls`` names the pages of the customer service.  Its answers are stored
+    as received before they are read.  If a page fails, the run fails and
+    changes no table; without any customer it ends there, with no results.
+    """
+    run_id = run_id or _run_id()
+    pages_dir = f"{store.root}/_raw/customer_pages/run={run_id}/attempt={uuid.uuid4().hex[:8]}"
+    fetch_pages(urls, fetch).write.parquet(pages_dir)
+    feed = store.stage("customer_feed", customer_records(store.spark.read.parquet(pages_dir), requested_at))
+    if feed.isEmpty():
+        return []
+    store.create_tables({name: TARGET_SCHEMAS[name] for name in ("customer_details", "weather_details")})
+    loaded = load_customer_feed(store, feed, run_id=run_id)
+    places = payloads.flatten_customer_records(feed)
+    return [loaded, fetch_and_load_weather(store, places, fetch, requested_at, partitions=partitions, run_id=run_id)]
 
 
 # --------------------------------------------------------------------------

@@ -10,8 +10,9 @@ and each task calls its locations one by one.
 Responses are returned exactly as received, with their status and error,
 so the caller stores them once and parses the stored copy; a lookup is
 never repeated to re-read a body.  A task that fails and is retried repeats
-the calls of its own locations only; keep ``fetch`` idempotent (or backed by
-a cache) if the service must never see a repeat.
+the calls of its own locations only, so a run stores its responses in groups
+(:func:`storecast.plans.loads.fetch_and_load_weather`); keep ``fetch`` idempotent
+(or backed by a cache) if the service must never see a repeat.
 """
 
 from __future__ import annotations
@@ -86,18 +87,25 @@ def fetch_weather(locations: DataFrame, fetch: Fetch, requested_at: dt.datetime,
         "req_lat", "req_lon", "status", "error", "body")
 
 
-def fetch_customer_records(urls: DataFrame, fetch: Fetch, fetched_at: dt.datetime) -> DataFrame:
-    """Customer API records, one row per record, from response bodies of ``urls``.
+def fetch_pages(urls: DataFrame, fetch: Fetch) -> DataFrame:
+    """The answer of each distinct ``url`` as received: ``url, status, error, body``."""
+    return (urls.select("url", F.col("url").alias("page")).distinct()
+            .mapInPandas(_call_all(fetch), "page string, status int, error string, body string")
+            .withColumnRenamed("page", "url"))
 
-    ``urls`` has a column ``url``; each body is a JSON array of customer
-    records.  A failed call or unreadable body yields no records.
+
+def customer_records(pages: DataFrame, fetched_at: dt.datetime) -> DataFrame:
+    """Customer API records, one row per record, from the answers of :func:`fetch_pages`.
+
+    Each body is a JSON array of records.  A failed call or a body that is no
+    array ends the query with an error: missing customers must not pass as none.
     """
-    out_schema = "status int, error string, body string"
-    answered = urls.select("url").distinct().mapInPandas(_call_all(fetch), out_schema)
-    ok = answered.where(F.col("status") == 200)
-    records = ok.select(F.inline(F.from_json("body", T.ArrayType(schemas.CUSTOMER_RECORD))))
-    return records.select(_instant(fetched_at).alias("fetched_at"),
-                          *schemas.CUSTOMER_RECORD.fieldNames())
+    is_array = (F.col("status") == 200) & F.coalesce(F.json_array_length("body").isNotNull(), F.lit(False))
+    failed = F.raise_error(F.concat(F.lit("no customer records from "), "url", F.lit(": "),
+                                    F.coalesce("error", F.col("status").cast("string"), F.lit("no answer"))))
+    body = F.when(is_array, F.col("body")).otherwise(failed.cast("string"))
+    return (pages.select(F.inline(F.from_json(body, T.ArrayType(schemas.CUSTOMER_RECORD))))
+            .select(_instant(fetched_at).alias("fetched_at"), *schemas.CUSTOMER_RECORD.fieldNames()))
 
 
 def _instant(when: dt.datetime) -> Column:

@@ -11,13 +11,14 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.operators.shape import flatten_structs
 from storecast.plans import loads
 from storecast.session import new_work_dir
-from storecast.sources.lookup import fetch_customer_records, request_url
+from storecast.sources.lookup import customer_records, fetch_pages, request_url
 from storecast.sources.store import TableStore
 
 def make_fake_weather(log_path: str):
@@ -77,8 +78,48 @@ def test_request_url_and_customer_records(spark):
             {"id": 2, "name": "Bob"}])
 
     urls = spark.createDataFrame([("https://x/users",)], "url string")
-    recs = fetch_customer_records(urls, fake_customers, dt.datetime(2024, 1, 1))
+    recs = customer_records(fetch_pages(urls, fake_customers), dt.datetime(2024, 1, 1))
     got = {r["id"]: r for r in recs.collect()}
     assert got[1]["address"]["geo"]["lat"] == "1.5" and got[2]["address"] is None
     flat = flatten_structs(recs)
     assert "address.geo.lat" in flat.columns and "address.city" in flat.columns
+
+
+WHEN = dt.datetime(2024, 3, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def test_a_rerun_asks_only_for_places_without_a_response(spark, scratch_dir):
+    rows = [(D(lat), D("7")) for lat in range(1, 7)]
+    customers = spark.createDataFrame(rows, "lat decimal(18,4), lon decimal(18,4)")
+    store = TableStore(spark, new_work_dir(spark, "rerun"), database="rerun_test")
+    empty = spark.createDataFrame([], schemas.WEATHER_DETAILS)
+    log_path = os.path.join(scratch_dir, "calls.txt")
+    for known in (customers.where("lat < 4"), customers):  # as if the first run had stopped after three places
+        result = loads.fetch_and_load_weather(store, known, make_fake_weather(log_path), WHEN, initial=empty,
+                                              partitions=1, run_id="one", groups=2)
+    with open(log_path) as f:
+        calls = f.read().split()
+    assert len(calls) == len(set(calls)) == 6 and result.table.count() == 6
+
+
+def test_customers_and_their_weather_in_one_run(spark, scratch_dir):
+    weather = make_fake_weather(os.path.join(scratch_dir, "calls.txt"))
+    people = [{"id": n, "name": "Ann", "address": {"geo": {"lat": str(n), "lng": "7"}}} for n in (1, 2)]
+    answers = {"https://x/ok": (200, None, json.dumps(people)), "https://x/none": (200, None, "[]"),
+               "https://x/down": (500, "down", None), "https://x/odd": (200, None, "<html>")}
+
+    def run(name, *pages):
+        store = TableStore(spark, new_work_dir(spark, name), database=f"both_{name}")
+        urls = spark.createDataFrame([(f"https://x/{page}",) for page in pages], "url string")
+        return store, lambda: loads.fetch_and_load_customers_and_weather(
+            store, urls, lambda url: answers[url] if url in answers else weather(url), WHEN, partitions=1)
+
+    store, load = run("full", "ok", "none")
+    customers, observations = load()
+    assert customers.table.count() == 2 and observations.table.count() == 2
+    assert run("empty", "none")[1]() == []
+    for name in ("down", "odd"):
+        store, load = run(name, "ok", name)
+        with pytest.raises(Exception, match="no customer records from https://x/" + name):
+            load()
+        assert not store.exists("customer_details")
