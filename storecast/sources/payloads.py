@@ -121,12 +121,3 @@ def flatten_customer_records(records: DataFrame, keep: list[str] | None = None)
         a["suite"].alias("suite"), a["city"].alias("city"), a["zipcode"].alias("zipcode"),
         parse_coordinate(a["geo"]["lat"]).alias("lat"),
         parse_coordinate(a["geo"]["lng"]).alias("lon"))
-
-
-def parse_customer_payload(bodies: DataFrame, body_col: str = "body",
-                           keep: list[str] | None = None) -> DataFrame:
-    """Customer API response bodies (JSON arrays of records) as one row per record."""
-    keep = keep or []
-    records = bodies.select(
-        *keep, F.inline(F.from_json(F.col(body_col), T.ArrayType(schemas.CUSTOMER_RECORD))))
-    return records
