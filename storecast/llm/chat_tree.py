@@ -63,10 +63,14 @@ def _paths(turns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 class ChatStream:
-    """The written stream: ``turns`` has a row per turn of the trees, ``leaves`` the last turn of each conversation."""
+    """The written stream: ``turns`` has a row per turn of the trees.
 
-    def __init__(self, turns: DataFrame, leaves: DataFrame):
-        self.turns, self.leaves = turns, leaves
+    ``leaves`` has the last turn of each conversation, and ``paths`` the
+    ``path`` of turns that leads to each distinct one.
+    """
+
+    def __init__(self, turns: DataFrame, leaves: DataFrame, paths: DataFrame):
+        self.turns, self.leaves, self.paths = turns, leaves, paths
 
 
 def build_stream(conversations: DataFrame, json: str | None = None) -> ChatStream:
@@ -99,15 +103,14 @@ def build_stream(conversations: DataFrame, json: str | None = None) -> ChatStrea
                .withColumn("above", F.coalesce("last", "end")).withColumn("shared", F.greatest(shared, F.lit(0))))
 
     # The turns that each conversation adds, as tokens.
-    added = (ordered.select("file", "row", "path", "shared", F.posexplode("turns").alias("depth", "said")).where("depth >= shared")
-             .select("file", "row", "depth", F.expr("path[depth]").alias("node"), F.expr("slice(path, 1, depth)").alias("ancestors"),
-                     F.col("said.role").alias("role"), escape(F.col("said.text")).alias("text")))
+    added = (ordered.select("file", "row", "shared", F.posexplode(F.arrays_zip("path", "turns")).alias("depth", "said")).where("depth >= shared")
+             .select("file", "row", "depth", F.col("said.path").alias("node"), F.col("said.turns.role").alias("role"), escape(F.col("said.turns.text")).alias("text")))
     tokens = encode_texts(encode_texts(added.withColumn("header", F.concat("role", F.lit("\n"))), json, "header", "header_tokens"), json, "text", "text_tokens")
     breaks = F.array(F.lit(TextEncoder(json).tokenizer.encode("\n").ids[0]))
     mark = lambda id: F.array(F.lit(id))
     first = F.size("header_tokens") + 1
     tokens = tokens.select(
-        "file", "row", "depth", "node", "ancestors", "role",
+        "file", "row", "depth", "node", "role",
         F.concat(mark(START_TURN), "header_tokens", "text_tokens", mark(END_TURN), breaks).alias("tokens"),
         first.alias("text_from"), (first + F.size("text_tokens")).alias("text_to"))
     tokens.write.parquet(f"{work}/tokens")
@@ -118,23 +121,34 @@ def build_stream(conversations: DataFrame, json: str | None = None) -> ChatStrea
     files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     files = files.select("file", F.coalesce(F.sum("total").over(before(Window.orderBy("file"))), F.lit(0)).alias("file_start"))
     above = F.coalesce(F.sum("n_tokens").over(before(Window.partitionBy("file").orderBy("row", "depth"))), F.lit(0))
-    places = tokens.select("file", "node", "n_tokens", above.alias("above")).join(files, "file").select(
-        "node", (F.col("file_start") + F.col("above")).alias("start"), "n_tokens")
+    places = tokens.select("file", "row", "node", "n_tokens", above.alias("above")).join(files, "file").select(
+        "file", "row", "node", (F.col("file_start") + F.col("above")).alias("start"), "n_tokens")
     places.write.parquet(f"{work}/places")
     places = spark.read.parquet(f"{work}/places")
-    earlier = (tokens.select(F.col("node").alias("of"), F.explode("ancestors").alias("node")).join(places, "node")
-               .groupBy("of").agg(F.sum("n_tokens").alias("position"), F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("n_tokens")).alias("end")))).alias("spans")))
-    joined = F.aggregate("spans", F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)"), lambda done, s: F.when(
+
+    # The turns that a conversation adds all follow those that it shares: one list of stretches serves them.  Its last
+    # stretch begins with the added turns and ends where the turn at hand starts.
+    stretch = F.struct("start", (F.col("start") + F.col("n_tokens")).alias("end"))
+    earlier = (ordered.select("file", "row", F.explode(F.expr("slice(path, 1, shared)")).alias("node"))
+               .join(places.select("node", "start", "n_tokens"), "node")
+               .groupBy("file", "row").agg(F.sum("n_tokens").alias("shared_tokens"), F.sort_array(F.collect_list(stretch)).alias("stretches")))
+    own = F.array(F.struct(F.col("added_from").alias("start"), F.lit(None).cast("bigint").alias("end")))
+    joined = F.aggregate(F.concat(F.coalesce("stretches", F.array()), own), F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)"), lambda done, s: F.when(
         F.try_element_at(done, F.lit(-1))["end"] == s["start"],
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.try_element_at(done, F.lit(-1))["start"].alias("start"), s["end"].alias("end")))))
         .otherwise(F.concat(done, F.array(s))))
+    begins = (places.groupBy("file", "row").agg(F.min("start").alias("added_from")).join(earlier, ["file", "row"], "left")
+              .select("file", "row", "added_from", F.coalesce("shared_tokens", F.lit(0)).alias("shared_tokens"), joined.alias("stretches")))
+    attention = F.filter(F.transform("stretches", lambda s: F.struct(s["start"].alias("start"), F.coalesce(s["end"], "start").alias("end"))),
+                         lambda s: s["start"] < s["end"])
     learned = F.col("role") == LEARNED_ROLE
-    turns = (tokens.join(places.drop("n_tokens"), "node").join(earlier.withColumnRenamed("of", "node"), "node", "left")
-             .select("start", "node", "ancestors", "role", "tokens", F.coalesce("position", F.lit(0)).alias("position"),
-                     F.coalesce(joined, F.array()).alias("attention"), "text_from", "text_to",
+    turns = (tokens.join(places.select("node", "start"), "node").join(begins, ["file", "row"])
+             .select("start", "node", "role", "tokens", (F.col("shared_tokens") + F.col("start") - F.col("added_from")).alias("position"),
+                     attention.alias("attention"), "text_from", "text_to",
                      F.when(learned, F.col("text_from")).alias("loss_from"), F.when(learned, F.col("text_to")).alias("loss_to")))
     turns.repartitionByRange("start").sortWithinPartitions("start").write.parquet(f"{work}/stream")
-    return ChatStream(spark.read.parquet(f"{work}/stream"), leaves)
+    paths = spark.read.parquet(f"{work}/ordered").select("path")
+    return ChatStream(spark.read.parquet(f"{work}/stream"), leaves, paths)
 
 
 def read_turns(stream: ChatStream, json: str | None = None) -> DataFrame:
@@ -163,8 +177,7 @@ def summarize_conversations(conversations: DataFrame) -> DataFrame:
     """Build the stream and read every conversation back: turns, learned text and formatted length, with hashes."""
     stream = build_stream(conversations)
     turns = read_turns(stream)
-    used = stream.leaves.select("node").distinct().join(stream.turns.select("node", "ancestors"), "node")
-    steps = used.select(F.col("node").alias("leaf"), F.posexplode(F.concat("ancestors", F.array("node"))).alias("depth", "node"))
+    steps = stream.paths.select(F.element_at("path", -1).alias("leaf"), F.posexplode("path").alias("depth", "node"))
     whole = (steps.join(turns, "node").groupBy("leaf")
              .agg(F.sort_array(F.collect_list(F.struct("depth", "role", "text", "loss", "formatted_chars"))).alias("turns")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

@@ -272,6 +272,25 @@ def test_chat_stream_round_trip(spark):
     assert chat_tree.summarize_conversations(conversations.where("false")).count() == 0
 
 
+def test_chat_turns_attend_to_the_turns_before_them(spark):
+    # made up: a long conversation, one that leaves it halfway, and some that end on the way
+    said = {1: range(60), 2: [*range(30), 99, 98], 3: range(10), 4: [*range(10), 97], 5: [96, 1], 6: range(60)}
+    rows = [(c, n, "user" if n % 2 else "assistant", f"turn {t}") for c, turns in said.items() for n, t in enumerate(turns)]
+    stream = chat_tree.build_stream(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    turns = {bytes(r["node"]): r for r in stream.turns.collect()}
+    assert len(turns) == len({tuple(t[:n + 1]) for t in map(list, said.values()) for n in range(len(t))})
+    paths = stream.paths.collect()
+    assert len(paths) == 5
+    for (path,) in paths:
+        before: list[int] = []
+        for node in path:
+            turn = turns[bytes(node)]
+            assert [n for a in turn["attention"] for n in range(a["start"], a["end"])] == sorted(before)
+            assert turn["position"] == len(before)
+            assert all(a["end"] < b["start"] for a, b in zip(turn["attention"], turn["attention"][1:]))
+            before += range(turn["start"], turn["start"] + len(turn["tokens"]))
+
+
 def test_groups_cross_batches():
     batches = [pa.RecordBatch.from_pydict({"k": k}) for k in ([1, 1], [1, 2, 3], [3], [], [4])]
     assert [(g["k"][0].as_py(), len(g)) for g in text_batches.sorted_groups(batches, ["k"])] == [(1, 3), (2, 1), (3, 2), (4, 1)]
