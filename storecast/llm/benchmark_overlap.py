@@ -31,7 +31,7 @@ SLACK = 2
 
 # Text of the benchmark items searched for at once, and text in one index segment.
 SLICE_BYTES = 16 << 20
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 20
 
 # Words are runs of ASCII letters, digits and non-ASCII characters.
 BETWEEN_WORDS = np.ones(256, bool)

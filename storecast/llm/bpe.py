@@ -36,7 +36,7 @@ WINDOW_CHARS = 32
 
 # Pieces that a worker remembers before it starts over, and text that is looked up at once.
 REMEMBERED = 2_000_000
-LOOKUP_BYTES = 1 << 20
+LOOKUP_BYTES = 512 << 10
 
 # What a byte is to a tokenizer that splits words, digits and punctuation.  Latin-1 letters are 0xC3 and a
 # second byte; a stretch with any other byte past ASCII, a quote or part of a special token is left whole.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 256 << 10
 BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
