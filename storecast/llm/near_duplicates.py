@@ -16,7 +16,8 @@ at least ``threshold`` percent.  The join is a prefix-filtering join:
    documents quote don't bring whole texts together.
 5. The others meet with their texts.  Positional and suffix filters rule pairs
    out and the rest are verified.  A pair that meets at several centres counts
-   at the smallest.  Large meetings are split into blocks that meet in pairs.
+   at the smallest.  Large meetings are split into blocks of sets of similar
+   size that meet in pairs, and a task compares a bounded number of sets at once.
 6. Links, one star per group and meeting, are joined into components.
 
 No pair of documents is ever a row, and every filter only drops pairs that
@@ -25,11 +26,12 @@ cannot reach the threshold, so the components and link counts are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.llm import text_batches as tb
@@ -43,8 +45,12 @@ THRESHOLD = 75
 BUCKET_BITS = 18
 BLOCK = 4096
 
-# Tokens of the sets in one block of a meeting.
+# Tokens of the sets in one block of a meeting, and the sets in it.
 MEETING_TOKENS = 1_000_000
+MEETING_SETS = 4000
+
+# A task compares two parts of a meeting at once, of so many sets each: its matrices have a row and a column for each set.
+PART_SETS = 512
 
 _RANK_BITS = 7
 _SHINGLE_CODES = np.array([pow(0xC2B2AE3D27D4EB4F, j + 1, 1 << 64) for j in range(SHINGLE_WORDS)], np.uint64)
@@ -223,13 +229,36 @@ def _stars(links: np.ndarray) -> np.ndarray:
 MEETING = ["centre", "block_a", "block_b"]
 
 
-def _gather(members: DataFrame, weight: str, limit: int) -> DataFrame:
-    """Bring the sets of each centre together, sorted, in blocks of about ``limit`` of the summed ``weight``."""
-    blocks = members.groupBy("centre").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
-    return (members.join(blocks, "centre")
-            .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"block_a": F.least("block", "with"), "block_b": F.greatest("block", "with")}).drop("with", "blocks")
+def _gather(members: DataFrame, weight: str, threshold: int) -> DataFrame:
+    """Bring the sets of each centre together, sorted, in blocks of bounded size.
+
+    A block has about ``MEETING_TOKENS`` of the summed ``weight`` and about
+    ``MEETING_SETS`` sets at most.  A centre of more than one block is first cut
+    into bands of set size, so wide that only neighbouring bands can link.
+    """
+    width = math.log(1.001 * max(100 / threshold, 1.1))
+    members = members.withColumn("band", F.floor(F.log("size") / width))
+    load = F.greatest(F.col(weight), F.lit(-(-MEETING_TOKENS // MEETING_SETS)))
+    centre = Window.partitionBy("centre")
+    by_band = centre.orderBy("band")
+    near = lambda side: F.when(F.abs(side("band").over(by_band) - F.col("band")) == 1, side("blocks").over(by_band))
+    bands = (members.groupBy("centre", "band").agg(F.sum(load).alias("load"))
+             .withColumns({"whole": F.sum("load").over(centre), "blocks": F.ceil(F.col("load") / MEETING_TOKENS)})
+             .where(F.col("whole") > MEETING_TOKENS)
+             .select("centre", "band", "blocks", near(F.lag).alias("below"), near(F.lead).alias("above")))
+
+    def numbers(band: Column, blocks: str) -> Column:
+        """The blocks of a band: its number in the upper half, theirs in the lower."""
+        return F.when(F.col(blocks) > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1), lambda n: F.shiftleft(band, 32) + n)).otherwise(F.array().cast("array<bigint>"))
+
+    band = F.col("band")
+    meets = F.concat(numbers(band - 1, "below"), numbers(band, "blocks"), numbers(band + 1, "above"))
+    one = F.col("blocks").isNull()
+    return (members.join(bands, ["centre", "band"], "left")
+            .withColumn("block", F.when(one, F.lit(0)).otherwise(F.shiftleft(band, 32) + F.pmod(F.hash("set_id"), "blocks")))
+            .withColumn("with", F.explode(F.when(one, F.array(F.lit(0).cast("bigint"))).otherwise(meets)))
+            .withColumns({"block_a": F.least("block", "with"), "block_b": F.greatest("block", "with")})
+            .drop("with", "band", "blocks", "below", "above")
             .repartition(*MEETING).sortWithinPartitions(*MEETING))
 
 
@@ -248,6 +277,19 @@ def _allowed(group: pa.Table) -> np.ndarray:
     return allowed
 
 
+def _parts(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of a meeting, at most two parts at a time, and the pairs to look at among them; each pair comes once."""
+    by_size = np.argsort(group["size"].to_numpy(), kind="stable")
+    parts = np.array_split(by_size, -(-len(group) // PART_SETS))
+    for n, part in enumerate(parts):
+        yield part, _allowed(group.take(pa.array(part)))
+        for other in parts[n + 1:]:
+            rows = np.concatenate([part, other])
+            allowed = _allowed(group.take(pa.array(rows)))
+            allowed[:len(part), :len(part)] = allowed[len(part):, len(part):] = False
+            yield rows, allowed
+
+
 def _candidates(members: DataFrame, threshold: int) -> DataFrame:
     """``set_id, centre`` of the sets that may have a link in a meeting."""
 
@@ -256,7 +298,9 @@ def _candidates(members: DataFrame, threshold: int) -> DataFrame:
             if len(group) < 2:
                 continue
             heads = [np.asarray(h.values).view(np.uint64) for h in group["heads"]]
-            possible = possible_within(heads, group["size"].to_numpy(), _allowed(group), threshold).any(axis=1)
+            sizes, possible = group["size"].to_numpy(), np.zeros(len(group), bool)
+            for rows, allowed in _parts(group):
+                possible[rows] |= possible_within([heads[r] for r in rows], sizes[rows], allowed, threshold).any(axis=1)
             if possible.any():
                 yield from group.select(["set_id", "centre"]).filter(pa.array(possible)).combine_chunks().to_batches()
 
@@ -264,7 +308,7 @@ def _candidates(members: DataFrame, threshold: int) -> DataFrame:
 
 
 def _links(members: DataFrame, ranks: np.ndarray, threshold: int) -> DataFrame:
-    """Links found in each meeting: ``set_id, root, n_links``, one row per set with a link."""
+    """Links found in each meeting: ``set_id, root, n_links``, a row for each set with a link and each two parts compared."""
     shared = members.sparkSession.sparkContext.broadcast(ranks)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,12 +318,14 @@ def _links(members: DataFrame, ranks: np.ndarray, threshold: int) -> DataFrame:
                 continue
             group = group.take(pa.array(first))
             tokens = [t for _, _, data, offsets in tb.slices(group["text"]) for t in shingle_tokens(data, offsets, shared.value)]
-            links = links_within(tokens, _allowed(group), threshold)
-            linked = np.flatnonzero(links.any(axis=1))
-            if len(linked):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[linked]), pa.array(ids[_stars(links)[linked]]), pa.array((links[linked] @ group["copies"].to_numpy()).astype(np.int64))],
-                    ["set_id", "root", "n_links"])
+            copies = group["copies"].to_numpy()
+            for rows, allowed in _parts(group):
+                links = links_within([tokens[r] for r in rows], allowed, threshold)
+                linked = np.flatnonzero(links.any(axis=1))
+                if len(linked):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[rows[linked]]), pa.array(ids[rows[_stars(links)[linked]]]), pa.array((links[linked] @ copies[rows]).astype(np.int64))],
+                        ["set_id", "root", "n_links"])
 
     return members.mapInArrow(meet, "set_id bigint, root bigint, n_links bigint")
 
@@ -316,14 +362,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     heads.join(sets, "set_id").write.parquet(f"{work}/heads")
     members = spark.read.parquet(f"{work}/heads")
     light = members.select("set_id", "size", "heads", "centres", F.explode("centres").alias("centre"), F.size("heads").alias("weight"))
-    _candidates(_gather(light, "weight", MEETING_TOKENS), threshold).write.parquet(f"{work}/candidates")
+    _candidates(_gather(light, "weight", threshold), threshold).write.parquet(f"{work}/candidates")
     meetings = spark.read.parquet(f"{work}/candidates").distinct().groupBy("set_id").agg(F.collect_list("centre").alias("meets"))
 
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "text")
     members = members.drop("heads").join(meetings, "set_id")
     members = (members.join(texts, F.col("first.doc_id").eqNullSafe(F.col("id")) & (F.col("first.text_key") == F.col("key")))
                .select("set_id", "copies", "size", "centres", "text", F.explode("meets").alias("centre")))
-    _links(_gather(members, "size", MEETING_TOKENS), ranks, threshold).write.parquet(f"{work}/links")
+    _links(_gather(members, "size", threshold), ranks, threshold).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
     linked = links.select(F.col("set_id").alias("id")).distinct()

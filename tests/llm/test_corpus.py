@@ -84,6 +84,37 @@ def test_near_duplicate_blocks_give_the_same_links(docs, texts, monkeypatch):
     assert got == links({n * 3: t for n, t in enumerate(texts)})
 
 
+def test_near_duplicate_meetings_compare_a_bounded_number_of_sets(spark, monkeypatch):
+    rng = random.Random(12)
+    base = sentence(rng, 40).split()
+    texts = {}
+    for n in range(160):
+        copy = base[:rng.randint(20, 40)]
+        copy[rng.randrange(len(copy) - 8) + 8] = f"changed{n}"
+        texts[n] = " ".join(copy)
+    monkeypatch.setattr(near_duplicates, "MEETING_SETS", 40)
+    monkeypatch.setattr(near_duplicates, "PART_SETS", 16)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == links(texts)
+
+    sets = [(n, 20 + n % 20, 25, 7) for n in range(400)]
+    members = spark.createDataFrame(sets, "set_id bigint, size bigint, weight int, centre bigint")
+    met = near_duplicates._gather(members, "weight", 75).collect()
+    meetings = collections.defaultdict(list)
+    for r in met:
+        meetings[r["block_a"], r["block_b"]].append(r)
+    assert max(map(len, meetings.values())) < 4 * 40
+    together = collections.Counter((a["set_id"], b["set_id"]) for (x, y), rows in meetings.items() for a in rows for b in rows
+                                   if a["set_id"] < b["set_id"] and (x == y or a["block"] != b["block"]))
+    assert set(together.values()) == {1}
+    assert all((a[0], b[0]) in together for a in sets for b in sets if a[0] < b[0] and 4 * min(a[1], b[1]) >= 3 * max(a[1], b[1]))
+    group = pa.table({"set_id": range(100), "size": [30] * 100, "centre": [7] * 100, "centres": [[7]] * 100, "block": [0] * 100, "block_a": [0] * 100, "block_b": [0] * 100})
+    parts = list(near_duplicates._parts(group))
+    assert max(len(rows) for rows, _ in parts) <= 2 * 16
+    assert sum(allowed.sum() for _, allowed in parts) == 100 * 100
+
+
 def test_one_document_of_each_group_stays(spark, docs, texts):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
