@@ -14,6 +14,9 @@ is smaller in the text.  This finds them without one corpus-wide array:
    have their smaller neighbour right there.
 3. Only the first runs of parts that hold different runs need their bytes.
    Their suffixes are sorted, and previous and next smaller positions decide.
+4. A phrase that stands in many different surroundings makes a part too large
+   for one task.  Its strings are dealt out by their hashes instead, and the
+   smallest position of each hash is the first occurrence.
 
 The matches cover the removed bytes; the first occurrence always stays.
 """
@@ -40,6 +43,9 @@ RUN_STRINGS = 128
 # Strings that are sorted at once.
 SORTED_STRINGS = 1 << 17
 
+# Strings of a part that one task holds; the strings of larger parts are dealt out one by one.
+PART_STRINGS = 1 << 19
+
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every ``width`` neighbours."""
@@ -138,10 +144,14 @@ def _runs(docs: DataFrame, min_bytes: int) -> DataFrame:
     return docs.mapInArrow(scan, f"anchor bigint, content bigint, doc_id {kind}, text_key bigint, start bigint, strings bigint, periodic boolean")
 
 
+def _with_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, runs, text`` of the documents that hold the runs."""
+    places = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs"))
+    return places.join(docs.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"]).select("doc_id", "text_key", "runs", "text")
+
+
 def _with_bytes(docs: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
     """Each run with its bytes cut from the document's text."""
-    places = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs"))
-    found = places.join(docs.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +167,38 @@ def _with_bytes(docs: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
                     ["anchor", "doc_id", "text_key", "start", "bytes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (found.select("doc_id", "text_key", "runs", "text")
-            .mapInArrow(cut, f"anchor bigint, doc_id {kind}, text_key bigint, start bigint, bytes binary"))
+    return _with_texts(docs, runs).mapInArrow(cut, f"anchor bigint, doc_id {kind}, text_key bigint, start bigint, bytes binary")
+
+
+def _strings(docs: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
+    """Every string of the runs: its anchor, its hash and its place."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data = np.frombuffer(batch.column(3)[row].as_py().encode(), np.uint8)
+                runs = batch.column(2)[row].values
+                counts = runs.field("strings").to_numpy()
+                run = np.repeat(np.arange(len(counts)), counts)
+                starts = runs.field("start").to_numpy()[run] + np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
+                hashes = tb.SpanHash(tb.BYTE_CODES[data]).spans(starts, starts + min_bytes)
+                at = pa.array(np.full(len(run), row))
+                yield pa.RecordBatch.from_arrays(
+                    [runs.field("anchor").take(pa.array(run)), pa.array(hashes.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(starts)],
+                    ["anchor", "string", "doc_id", "text_key", "start"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _with_texts(docs, runs).mapInArrow(scan, f"anchor bigint, string bigint, doc_id {kind}, text_key bigint, start bigint")
+
+
+def _matches_by_string(strings: DataFrame, min_bytes: int) -> DataFrame:
+    """Spans of the strings that also start earlier, found by the first place of each hash."""
+    place = F.struct("doc_id", "text_key", "start")
+    firsts = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = strings.join(firsts, ["anchor", "string"]).where(place > F.col("first"))
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    return (later.select("doc_id", "text_key", "start", (F.col("start") - F.dense_rank().over(in_text)).alias("stretch"))
+            .groupBy("doc_id", "text_key", "stretch").agg(F.min("start").alias("start"), (F.max("start") + min_bytes).alias("end")).drop("stretch"))
 
 
 def _matches(runs: DataFrame, min_bytes: int) -> DataFrame:
@@ -213,14 +253,18 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = (_runs(docs, min_bytes)
             .select("*", F.lag("content").over(in_order).alias("above"),
-                    (F.first("content").over(whole) != F.last("content").over(whole)).alias("mixed"))
+                    (F.first("content").over(whole) != F.last("content").over(whole)).alias("mixed"),
+                    (F.sum("strings").over(whole) > PART_STRINGS).alias("large"))
             .withColumn("later", F.coalesce(F.col("above") == F.col("content"), F.lit(False)))
             .where("later or mixed or periodic")
-            .select(F.when(~F.col("later"), F.col("anchor")).alias("anchor"), "doc_id", "text_key", "start", "strings"))
+            .select(F.when(~F.col("later"), F.col("anchor")).alias("anchor"), "doc_id", "text_key", "start", "strings", "large"))
     runs.write.parquet(f"{work}/runs")
     runs = docs.sparkSession.read.parquet(f"{work}/runs")
     later = runs.where("anchor is null").select("doc_id", "text_key", "start", (F.col("start") + F.col("strings") + min_bytes - 1).alias("end"))
-    matches = _matches(_with_bytes(docs, runs.where("anchor is not null"), min_bytes), min_bytes)
+    matches = _matches(_with_bytes(docs, runs.where("anchor is not null and not large"), min_bytes), min_bytes)
+    large = runs.where("anchor is not null and large")
+    if not large.isEmpty():
+        matches = matches.unionByName(_matches_by_string(_strings(docs, large, min_bytes), min_bytes))
     return (later.unionByName(matches).groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 

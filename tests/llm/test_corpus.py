@@ -142,6 +142,28 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert repeated_passages.remove_repeated_passages(empty(docs)).count() == 0
 
 
+def test_no_task_holds_all_surroundings_of_a_common_phrase(spark, monkeypatch):
+    rng = random.Random(21)
+    footer, phrase = sentence(rng, 30), sentence(rng, 8)
+    texts = [f"{sentence(rng, 25)} {footer if n % 2 else phrase} {sentence(rng, 25)}" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    held = []
+    search = repeated_passages._matches
+
+    def watched(runs, min_bytes):
+        held.extend(r["n"] for r in runs.selectExpr("anchor", f"octet_length(bytes) - {min_bytes - 1} n").groupBy("anchor").sum("n").toDF("anchor", "n").collect())
+        return search(runs, min_bytes)
+
+    kept = lambda: {r["doc_id"]: bytes(r["passages"]["kept"]) for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    monkeypatch.setattr(repeated_passages, "_matches", watched)
+    whole = kept()
+    assert max(held) > 500 and sum(map(len, whole.values())) < sum(map(len, texts)) - 29 * 100
+    held.clear()
+    monkeypatch.setattr(repeated_passages, "PART_STRINGS", 500)
+    assert kept() == whole
+    assert max(held, default=0) <= 500
+
+
 def test_previous_smaller():
     values = np.array([5, 3, 7, 6, 1, 2, 9, 8, 0])
     assert repeated_passages.previous_smaller(values).tolist() == [-1, -1, 1, 1, -1, 4, 5, 5, -1]
