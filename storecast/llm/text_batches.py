@@ -72,33 +72,80 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
         row = end
 
 
+_BLOCK = 1 << 16
+_PRIME, _LOW, _BITS = np.uint64((1 << 31) - 1), np.uint64((1 << 31) - 1), np.uint64(31)
+
+
+def _modulo(product: np.ndarray) -> np.ndarray:
+    """A product of two numbers below the prime 2**31 - 1, modulo that prime."""
+    x = product & _LOW
+    x += product >> _BITS
+    return np.minimum(x, x - _PRIME)  # below the prime, the difference wraps around to a large number
+
+
+class _Powers:
+    """Powers of a base modulo 2**64 or modulo the prime: those of one block, and those at the start of any block."""
+
+    def __init__(self, base: int, modulus: int):
+        self.base, self.modulus = base, modulus
+        self.table = np.ones(1, np.uint64)
+        while len(self.table) < _BLOCK:
+            more = self.table * np.uint64(pow(base, len(self.table), modulus))
+            self.table = np.concatenate([self.table, _modulo(more) if modulus < 1 << 62 else more])
+
+    def at_blocks(self, n: int) -> np.ndarray:
+        return np.array([pow(self.base, k, self.modulus) for k in range(0, n + 1, _BLOCK)], np.uint64)
+
+
 class SpanHash:
-    """64-bit hashes of any byte spans of one buffer, from a running polynomial sum.
+    """64-bit hashes of any spans of one sequence of codes, from two running polynomial sums.
 
-    Equal spans have equal hashes wherever they start.
+    Equal spans have equal hashes wherever they start.  One sum is taken modulo
+    2**64.  Some different strings always collide there, whatever the base, so
+    the other is taken modulo a prime.
     """
 
-    _powers = np.ones(1, np.uint64)
-    _inverse = np.ones(1, np.uint64)
+    _WRAPPED = [_Powers(b, 1 << 64) for b in (_BASE, pow(_BASE, -1, 1 << 64))]
+    _PRIMED = [_Powers(b, int(_PRIME)) for b in (1_350_490_027, pow(1_350_490_027, -1, int(_PRIME)))]
 
     def __init__(self, codes: np.ndarray):
-        n = len(codes)
-        if len(SpanHash._powers) <= n:
-            size = max(n + 1, 2 * SLICE_BYTES)
-            for name, base in (("_powers", _BASE), ("_inverse", pow(_BASE, -1, 1 << 64))):
-                powers = np.full(size, base, np.uint64)
-                powers[0] = 1
-                setattr(SpanHash, name, np.cumprod(powers))
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes * SpanHash._powers[:n], out=self.sums[1:])
+        n = self.size = len(codes)
+        self.wrapped, self.primed = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint32)
+        steps = zip(range(0, n, _BLOCK), self._WRAPPED[0].at_blocks(n), self._PRIMED[0].at_blocks(n))
+        total, prime_total = np.uint64(0), np.uint64(0)
+        for start, step, prime_step in steps:
+            part = codes[start:start + _BLOCK]
+            out = slice(start + 1, start + 1 + len(part))
+            sums = np.cumsum(part * self._WRAPPED[0].table[:len(part)])
+            if start:
+                sums = sums * step + total
+            self.wrapped[out], total = sums, sums[-1]
+            sums = np.cumsum(_modulo((part >> np.uint64(34)) * self._PRIMED[0].table[:len(part)])) % _PRIME
+            if start:
+                sums = (_modulo(sums * prime_step) + prime_total) % _PRIME
+            self.primed[out], prime_total = sums, sums[-1]
+        self.wrapped_back, self.primed_back = self._WRAPPED[1].at_blocks(n), self._PRIMED[1].at_blocks(n)
+
+    def _between(self, starts: np.ndarray | slice, ends: np.ndarray | slice, place: np.ndarray | slice, block: np.ndarray | int) -> np.ndarray:
+        wrapped = (self.wrapped[ends] - self.wrapped[starts]) * self._WRAPPED[1].table[place]
+        primed = self.primed[ends] + _PRIME - self.primed[starts]
+        primed = _modulo(np.minimum(primed, primed - _PRIME) * self._PRIMED[1].table[place])
+        if self.size >= _BLOCK:
+            wrapped *= self.wrapped_back[block]
+            primed = _modulo(primed * self.primed_back[block])
+        return mix(wrapped ^ (primed << np.uint64(33)))
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * SpanHash._inverse[starts] + (ends - starts).astype(np.uint64))
+        return self._between(starts, ends, starts & (_BLOCK - 1), starts >> 16)
 
     def windows(self, width: int) -> np.ndarray:
-        """Hash of the ``width`` bytes from every position that has so many."""
-        n = len(self.sums) - width
-        return mix((self.sums[width:] - self.sums[:n]) * SpanHash._inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
+        """Hash of the ``width`` codes from every position that has so many."""
+        n = max(self.size - width + 1, 0)
+        out = np.zeros(n, np.uint64)
+        for start in range(0, n, _BLOCK):
+            end = min(start + _BLOCK, n)
+            out[start:end] = self._between(slice(start, end), slice(start + width, end + width), slice(0, end - start), start >> 16)
+        return out
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
