@@ -156,12 +156,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             for first, end, data, offsets in tb.slices(batch.column("text")):
                 rows, buckets, counts = hashed_terms(data, offsets, picked)
                 ends = pa.array(np.searchsorted(rows, np.arange(end - first + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch.column("label")[first:end], pa.ListArray.from_arrays(ends, pa.array(buckets)),
-                                                  pa.ListArray.from_arrays(ends, pa.array(counts))], ["label", "terms", "counts"])
+                yield pa.RecordBatch.from_arrays([batch.column("label")[first:end], pa.ListArray.from_arrays(ends, pa.array(buckets, pa.int32())),
+                                                  pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))], ["label", "terms", "counts"])
 
     share = TRAIN_DOCUMENTS / int(clean[-1] + toxic[-1])
     drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_003)) / 1_000_003.0 < share
-    sample = known.where(drawn).mapInArrow(describe, "label int, terms array<bigint>, counts array<bigint>").limit(TRAIN_DOCUMENTS).toArrow()
+    sample = known.where(drawn).mapInArrow(describe, "label int, terms array<int>, counts array<int>").limit(TRAIN_DOCUMENTS).toArrow()
     labels = sample["label"].to_numpy()
     if 0 < labels.sum() < len(labels):
         machine.fit([(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(sample["terms"], sample["counts"])], labels)
@@ -189,6 +189,7 @@ def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = tb.read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = tb.read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    machine = train(docs.join(labels, "doc_id"))
+    # Labels grow with the documents: merged at every size, never sent whole to every task.
+    machine = train(docs.join(labels.hint("merge"), "doc_id"))
     return score_toxicity(docs.withColumn("held_out", held_out), machine).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
