@@ -31,7 +31,7 @@ SLACK = 2
 
 # Text of the benchmark items searched for at once, and text in one index segment.
 SLICE_BYTES = 16 << 20
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = tb.SLICE_BYTES
 
 # Words are runs of ASCII letters, digits and non-ASCII characters.
 BETWEEN_WORDS = np.ones(256, bool)
@@ -210,9 +210,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """``docs`` without the rows that hold an exact window of a benchmark item; other columns stay as they are."""
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     bad = (benchmark_matches(docs, benchmark, **options).where(F.size(_exact()) > 0)
-           .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left_anti")
+           .select("doc_id", "text_key").distinct().alias("bad"))
+    key = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    return docs.join(bad, docs[id_col].eqNullSafe(F.col("bad.doc_id")) & (key == F.col("bad.text_key")), "left_anti")
 
 
 def covered_words(matches: Column) -> Column:

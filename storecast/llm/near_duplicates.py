@@ -394,12 +394,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All columns stay as they are.  Rows without words are all kept.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, threshold)
-    first = groups.where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                            (F.col("n_shingles") > 0).alias("_words")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    kept = keyed.join(first, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    one = F.when(~F.col("_words"), F.monotonically_increasing_id())  # rows without words are no copies of each other
-    return kept.withColumn("_one", one).dropDuplicates([id_col, "_text_key", "_one"]).select(*docs.columns)
+    first = groups.where("is_first").select("doc_id", "text_key", (F.col("n_shingles") > 0).alias("words")).distinct()
+    # The whole row goes in one struct, so that its column names meet no others.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("key"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    one = F.when(~F.col("words"), F.monotonically_increasing_id())  # rows without words are no copies of each other
+    return kept.withColumn("one", one).dropDuplicates(["id", "key", "one"]).select("row.*")
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -302,17 +301,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = repeated_spans(texts.where(F.octet_length("text") >= min_bytes), min_bytes)
     spans = spans.select(F.col("doc_id").alias("_passage_doc"), F.col("text_key").alias("_passage_key"), F.col("spans").alias("_passage_spans"))
 
-    @F.pandas_udf("n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary, kept_text string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, found in zip(texts, spans):
-            text = (text or "").encode()
-            starts = ends = np.zeros(0, np.int64)
+    @F.arrow_udf("n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary, kept_text string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        sizes, starts, ends, kept = [], [], [], []
+        for text, found in zip(texts.cast(pa.binary()), spans):
+            text, found = text.as_py() or b"", found.values
+            begin = end = np.zeros(0, np.int64)
             if found is not None and len(found):
-                starts, ends = merge_spans(np.array([s["start"] for s in found]), np.array([s["end"] for s in found]))
-            kept = _cut_text(text, starts, ends)
-            out.append((len(text), starts, ends, kept, kept.decode(errors="ignore")))
-        return pd.DataFrame(out, columns=["n_bytes", "starts", "ends", "kept", "kept_text"])
+                begin, end = merge_spans(found.field("start").to_numpy(), found.field("end").to_numpy())
+            sizes.append(len(text))
+            starts.append(begin)
+            ends.append(end)
+            kept.append(_cut_text(text, begin, end) if len(begin) else text)
+        lists = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(starts, lists), pa.array(ends, lists), pa.array(kept, pa.binary()),
+             pa.array([k.decode(errors="ignore") for k in kept], pa.string())], ["n_bytes", "starts", "ends", "kept", "kept_text"])
 
     joined = docs.withColumns(keys).join(spans, ["_passage_doc", "_passage_key"], "left")
     return joined.select(*[docs[c] for c in docs.columns], cut(F.col(text_col), "_passage_spans").alias("passages"))
