@@ -55,6 +55,12 @@ def column_violations(df: DataFrame, rules: list[Rule], carry: list[str | Column
     return df.select(*carry, F.inline(broken))
 
 
+def rejection_reason(rules: list[Rule], faultless: str) -> Column:
+    """The rules that a row breaks, joined by commas; ``faultless`` for a row set aside with its batch."""
+    broken = F.filter(F.array(*[r.broken() for r in rules]), lambda x: x.isNotNull())
+    return F.when(F.size(broken) > 0, F.array_join(F.transform(broken, lambda x: x["rule"]), ",")).otherwise(F.lit(faultless))
+
+
 def any_broken(rules: list[Rule]) -> Column:
     """True when a row breaks at least one rule."""
     cond = F.lit(False)

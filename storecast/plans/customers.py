@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from storecast.functions.text import email_key, phone_key
 from storecast.operators.graph import connected_components
+from storecast.operators.validate import any_broken
+from storecast.plans.quality import customer_feed_rules
 from storecast.sources import payloads, tables
 
 VALUE_COLUMNS = ["name", "username", "email", "phone", "suite", "city", "zipcode", "lat", "lon"]
@@ -56,6 +58,37 @@ def customer_history(feed: DataFrame) -> DataFrame:
                     "valid_from", "valid_to"))
 
 
+def sales_with_customer_at_landing(extract: DataFrame, customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each arrived sale with the customer's details that were current when its file landed.
+
+    Those are the customer's records in the last valid fetch up to then, or
+    the stored customer rows where there is none (``known_since`` is NULL).
+    The search runs over the distinct pairs of customer and landing time, so a
+    customer with very many sales adds one entry per file to it; the sales
+    themselves are joined once, by both.
+    """
+    bad_fetches = feed.where(any_broken(customer_feed_rules())).select("fetched_at").distinct()
+    details = ["name", "email", "city", "lat", "lon"]
+    records = (payloads.flatten_customer_records(feed.join(bad_fetches, "fetched_at", "left_anti"), keep=["fetched_at"])
+               .select("id", F.col("fetched_at").alias("known_since"), *details))
+
+    asked = extract.where("customer_id is not null").select(F.col("customer_id").alias("id"), "landed_at").distinct()
+    never = F.lit(None).cast("timestamp")
+    moments = (asked.select("id", F.col("landed_at").alias("at"), "landed_at", never.alias("known_since"))
+               .unionByName(records.select("id", F.col("known_since").alias("at"), never.alias("landed_at"), "known_since").distinct()))
+    # A fetch at the very time of a landing comes before it.
+    until_then = (Window.partitionBy("id").orderBy("at", F.col("landed_at").isNotNull())
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answered = (moments.withColumn("known_since", F.last("known_since", ignorenulls=True).over(until_then))
+                .where("landed_at is not null").select("id", "landed_at", "known_since"))
+    fetched = answered.join(records, ["id", "known_since"]).select("id", "landed_at", *details, "known_since")
+    stored = answered.where("known_since is null").join(customers.select("id", *details), "id").select(*fetched.columns)
+
+    known = fetched.unionByName(stored).withColumnsRenamed({"id": "_id", "landed_at": "_landed_at"})
+    return (extract.join(known, (F.col("customer_id") == F.col("_id")) & (F.col("landed_at") == F.col("_landed_at")), "left")
+            .select("file_name", "landed_at", "order_id", "customer_id", "product_id", "price", *details, "known_since"))
+
+
 def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """Customer ids linked, transitively, by a shared e-mail or phone key.
 
@@ -84,6 +117,10 @@ def run_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(tables.customer_feed(spark, root))
 
 
+def run_sales_with_customer_at_landing(spark: SparkSession, root: str) -> DataFrame:
+    return sales_with_customer_at_landing(tables.sales_extract(spark, root), tables.customer_details(spark, root), tables.customer_feed(spark, root))
+
+
 def run_customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return customer_identity_groups(tables.customer_details(spark, root))
 
@@ -123,3 +160,22 @@ SELECT v.id, f.name, f.username, f.email, f.phone, f.suite, f.city, f.zipcode, f
        v.fetched_at AS valid_from, v.valid_to
 FROM v JOIN flat f ON f.id = v.id AND f.fetched_at = v.fetched_at
 """
+
+SALES_WITH_CUSTOMER_AT_LANDING_SQL = """
+WITH r AS (
+  SELECT fetched_at, id, name, username, email, phone, address.suite AS suite, address.city AS city, address.zipcode AS zipcode,
+         TRY_CAST(trim(address.geo.lat, E' \\t\\n\\r') AS DECIMAL(18,4)) AS lat,
+         TRY_CAST(trim(address.geo.lng, E' \\t\\n\\r') AS DECIMAL(18,4)) AS lon
+  FROM customer_feed),
+valid AS (
+  SELECT fetched_at FROM r GROUP BY fetched_at
+  HAVING NOT bool_or(id IS NULL OR coalesce(greatest(length(name), length(username), length(email), length(phone)) > 255, false)
+                     OR coalesce(greatest(length(suite), length(city), length(zipcode)) > 100, false))),
+v AS (SELECT r.* FROM r JOIN valid USING (fetched_at)),
+s AS (SELECT *, (SELECT max(v.fetched_at) FROM v WHERE v.id = e.customer_id AND v.fetched_at <= e.landed_at) AS known FROM sales_extract e)
+SELECT s.file_name, s.landed_at, s.order_id, s.customer_id, s.product_id, s.price, v.name, v.email, v.city, v.lat, v.lon, s.known AS known_since
+FROM s JOIN v ON v.id = s.customer_id AND v.fetched_at = s.known
+UNION ALL
+SELECT s.file_name, s.landed_at, s.order_id, s.customer_id, s.product_id, s.price, c.name, c.email, c.city, c.lat, c.lon, NULL
+FROM s LEFT JOIN customer_details c ON c.id = s.customer_id WHERE s.known IS NULL
+"""

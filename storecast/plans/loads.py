@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 from storecast import schemas
 from storecast.functions.time import utc_date
 from storecast.operators.upsert import apply_ordered_batches
-from storecast.operators.validate import Rule, rules_for
+from storecast.operators.validate import Rule, any_broken, rejection_reason, rules_for
 from storecast.session import new_work_dir
 from storecast.sources import payloads, tables
-from storecast.sources.lookup import Fetch, customer_records, fetch_pages, fetch_weather
+from storecast.sources.lookup import MAY_HAVE_BEEN_ASKED, REQUESTS, Fetch, ask_weather, instant, weather_requests
 from storecast.sources.store import TableStore
 from storecast.plans.ingest import PARSED_WEATHER_CTE_SQL, WEATHER_COLUMNS_SQL
 
@@ -108,11 +108,11 @@ def _counts(status: DataFrame) -> tuple[int, int, int]:
     return int(row["r"]), int(row["a"]), int(row["j"])
 
 
-def _run_id() -> str:
+def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _base(store: TableStore, table: str, initial: DataFrame | None) -> DataFrame:
+def base_table(store: TableStore, table: str, initial: DataFrame | None) -> DataFrame:
     """The current target: the published version, else the given initial rows."""
     if store.exists(table):
         return store.current(table)
@@ -121,7 +121,7 @@ def _base(store: TableStore, table: str, initial: DataFrame | None) -> DataFrame
     return initial
 
 
-def _publish(store: TableStore, table: str, target: DataFrame, staged: DataFrame, status: DataFrame,
+def publish_merged(store: TableStore, table: str, target: DataFrame, staged: DataFrame, status: DataFrame,
              run_id: str, keys: list[str], batch_cols: list[str], columns: list[str],
              sort_cols: list[str], version: str | None, part: str | None) -> DataFrame:
     """Merge the accepted rows into the target: write, record the batches, then switch.
@@ -155,20 +155,20 @@ def load_sales_files(store: TableStore, extract: DataFrame, initial: DataFrame |
     is rejected whole.  Each accepted file replaces all rows of the order ids
     it holds; files apply in landing order, then by name.
     """
-    run_id = run_id or _run_id()
+    run_id = run_id or new_run_id()
     table = "sales_order"
     rules = rules_for(schemas.SALES_NOT_NULL, schemas.SALES_MAX_LENGTH)
     rows = _repair_text(extract.select("file_name", "landed_at", *schemas.SALES_COLUMNS), ["product_id"])
     status = store.stage(f"{table}_batches", _batch_status(rows, SALES_BATCH, rules))
 
-    rejected = status.where(F.col("status") == REJECTED).select(*SALES_BATCH, "reason")
-    store.quarantine(table, rows.join(rejected, SALES_BATCH).withColumn("run_id", F.lit(run_id)),
-                     part)
+    rejected = status.where(F.col("status") == REJECTED).select(*SALES_BATCH)
+    store.quarantine(table, rows.join(rejected, SALES_BATCH).withColumns(
+        {"reason": rejection_reason(rules, "file_rejected"), "run_id": F.lit(run_id)}), part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*SALES_BATCH)
     staged = store.stage(table, rows.join(accepted, SALES_BATCH, "left_semi"))
-    target = base if base is not None else _base(store, table, initial)
-    published = _publish(store, table, target, staged, status, run_id, schemas.SALES_KEY, SALES_BATCH,
+    target = base if base is not None else base_table(store, table, initial)
+    published = publish_merged(store, table, target, staged, status, run_id, schemas.SALES_KEY, SALES_BATCH,
                          schemas.SALES_COLUMNS, schemas.SALES_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad,
@@ -187,20 +187,20 @@ def load_customer_feed(store: TableStore, feed: DataFrame, initial: DataFrame |
     A fetch with a NULL id or over-long text is rejected whole.  An accepted
     fetch replaces all rows of its ids by its records; no history is kept.
     """
-    run_id = run_id or _run_id()
+    run_id = run_id or new_run_id()
     table = "customer_details"
     rules = rules_for(schemas.CUSTOMER_NOT_NULL, schemas.CUSTOMER_MAX_LENGTH)
     rows = payloads.flatten_customer_records(feed, keep=["fetched_at"])
     status = store.stage(f"{table}_batches", _batch_status(rows, CUSTOMER_BATCH, rules))
 
-    rejected = status.where(F.col("status") == REJECTED).select(*CUSTOMER_BATCH, "reason")
-    store.quarantine(table, rows.join(rejected, CUSTOMER_BATCH)
-                     .withColumn("run_id", F.lit(run_id)), part)
+    rejected = status.where(F.col("status") == REJECTED).select(*CUSTOMER_BATCH)
+    store.quarantine(table, rows.join(rejected, CUSTOMER_BATCH).withColumns(
+        {"reason": rejection_reason(rules, "fetch_rejected"), "run_id": F.lit(run_id)}), part)
 
     accepted = status.where(F.col("status") == ACCEPTED).select(*CUSTOMER_BATCH)
     staged = store.stage(table, rows.join(accepted, CUSTOMER_BATCH, "left_semi"))
-    target = base if base is not None else _base(store, table, initial)
-    published = _publish(store, table, target, staged, status, run_id, schemas.CUSTOMER_KEY, CUSTOMER_BATCH,
+    target = base if base is not None else base_table(store, table, initial)
+    published = publish_merged(store, table, target, staged, status, run_id, schemas.CUSTOMER_KEY, CUSTOMER_BATCH,
                          schemas.CUSTOMER_COLUMNS, schemas.CUSTOMER_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad,
@@ -221,17 +221,15 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
                            initial: DataFrame | None = None,
                            run_id: str | None = None,
                            base: DataFrame | None = None, version: str | None = None,
-                           part: str | None = None,
-                           fail_on_dead_day: bool = True) -> LoadResult:
+                           part: str | None = None) -> LoadResult:
     """Parse stored lookup responses and upsert ``weather_details`` by (date, lat, lon).
 
     Failed lookups are set aside with their reason.  Each UTC day of
-    requests is one batch; a day with over-long condition text is rejected.
-    A day on which every lookup failed is rejected too; with
-    ``fail_on_dead_day`` the run then fails with :class:`LoadError` after
-    recording the audit rows, and the table is left unchanged.
+    requests is one batch; a day with over-long condition text is rejected,
+    and so is a day on which every lookup failed.  Observations whose time or
+    place doesn't fit the table's key columns are set aside one by one.
     """
-    run_id = run_id or _run_id()
+    run_id = run_id or new_run_id()
     table = "weather_details"
     # Parse every body once and stage the result; the failure list, the
     # per-day counts and the observation rows all read the staged copy.
@@ -262,22 +260,17 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
         (F.col("lookups") - F.col("ok")).alias("failed_lookups"))
     status = store.stage(f"{table}_batches", status)
 
-    dead_days = status.where(F.col("reason") == "every_lookup_failed").count()
     failed = int(status.agg(F.coalesce(F.sum("failed_lookups"), F.lit(0))).first()[0])
-    if dead_days and fail_on_dead_day:
-        store.append_audit(f"{table}_batches", _audit_rows(status, table, run_id, WEATHER_BATCH),
-                           part)
-        raise LoadError(f"{dead_days} day(s) of weather lookups failed entirely; "
-                        f"{table} left unchanged")
-
-    rejected = status.where(F.col("status") == REJECTED).select(*WEATHER_BATCH, "reason")
-    store.quarantine(table, rows.join(rejected, WEATHER_BATCH).withColumn("run_id", F.lit(run_id)),
-                     part)
 
-    accepted = status.where(F.col("status") == ACCEPTED).select(*WEATHER_BATCH)
-    staged = store.stage(table, rows.join(accepted, WEATHER_BATCH, "left_semi"))
-    target = base if base is not None else _base(store, table, initial)
-    published = _publish(store, table, target, staged, status, run_id, schemas.WEATHER_KEY, WEATHER_BATCH,
+    judged = rows.join(status.select(*WEATHER_BATCH, F.col("status").alias("_status")), WEATHER_BATCH)
+    keyless = any_broken(rules_for(schemas.WEATHER_NOT_NULL, {}))
+    every_rule = rules_for(schemas.WEATHER_NOT_NULL, schemas.WEATHER_MAX_LENGTH)
+    store.quarantine(table, judged.where((F.col("_status") == REJECTED) | keyless).drop("_status").withColumns(
+        {"reason": rejection_reason(every_rule, "day_rejected"), "run_id": F.lit(run_id)}), part)
+
+    staged = store.stage(table, judged.where((F.col("_status") == ACCEPTED) & ~keyless).drop("_status"))
+    target = base if base is not None else base_table(store, table, initial)
+    published = publish_merged(store, table, target, staged, status, run_id, schemas.WEATHER_KEY, WEATHER_BATCH,
                          schemas.WEATHER_COLUMNS, schemas.WEATHER_SORT, version, part)
     read, ok, bad = _counts(status)
     return LoadResult(table, published, status, read, ok, bad, failed_lookups=failed,
@@ -288,50 +281,41 @@ def load_weather_responses(store: TableStore, responses: DataFrame,
 # Fetching and loading in one run
 
 
-def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch: Fetch, requested_at: dt.datetime,
-                           initial: DataFrame | None = None, partitions: int = 8,
-                           run_id: str | None = None, groups: int = 10) -> LoadResult:
-    """Look up the weather at every distinct customer place and load it.
+def look_up_weather(store: TableStore, places: DataFrame, fetch: Fetch, requested_at: dt.datetime, run_id: str,
+                    partitions: int = 8, groups: int = 10) -> DataFrame:
+    """The weather service's answers for every distinct ``(lat, lon)``, as received.
 
-    Each place is requested once.  The responses are stored as received
-    (``<store>/_raw/weather_responses/run=<run_id>``), in ``groups`` of
-    places, and the load parses that stored copy.  Running again with the
-    same ``run_id`` asks only for the places without a stored response, so a
-    failure repeats the calls of one group at most.
+    Each place is requested at most once per ``run_id``, whatever fails: the
+    requests of a group of places are written before the first call, and no
+    written request is made again.  One without a stored answer is returned as
+    a failed lookup.  Requests and answers lie under ``<store>/_raw``.
     """
-    run_id = run_id or _run_id()
-    raw_dir = f"{store.root}/_raw/weather_responses/run={run_id}"
-    reader = store.spark.read.schema(schemas.WEATHER_RESPONSES)
-    # An empty first part, so that there is always something to read.
-    store.spark.createDataFrame([], schemas.WEATHER_RESPONSES).write.mode("append").parquet(raw_dir)
-    places = customers.select("lat", "lon").where("lat is not null and lon is not null").distinct()
+    spark = store.spark
+    asked_dir, answers_dir = (f"{store.root}/_raw/{name}/run={run_id}" for name in ("weather_requests", "weather_responses"))
+    # Empty first parts, so that there is always something to read.
+    spark.createDataFrame([], REQUESTS).write.parquet(f"{asked_dir}/attempt={uuid.uuid4().hex}")
+    spark.createDataFrame([], schemas.WEATHER_RESPONSES).write.mode("append").parquet(answers_dir)
+    places = places.select("lat", "lon").where("lat is not null and lon is not null").distinct()
     for group in range(groups):
-        stored = reader.parquet(raw_dir).select(F.col("req_lat").cast("decimal(18,4)").alias("lat"),
-                                                F.col("req_lon").cast("decimal(18,4)").alias("lon"))
-        missing = (places.where(F.pmod(F.xxhash64("lat", "lon"), F.lit(groups)) == group)
-                   .join(stored, ["lat", "lon"], "left_anti"))
-        fetch_weather(missing, fetch, requested_at, partitions).write.mode("append").parquet(raw_dir)
-    return load_weather_responses(store, reader.parquet(raw_dir), initial, run_id, fail_on_dead_day=True)
+        asked = spark.read.schema(REQUESTS).parquet(asked_dir).select(F.col("req_lat").cast("decimal(18,4)").alias("lat"),
+                                                                      F.col("req_lon").cast("decimal(18,4)").alias("lon"))
+        new = places.where(F.pmod(F.xxhash64("lat", "lon"), F.lit(groups)) == group).join(asked, ["lat", "lon"], "left_anti")
+        attempt = f"{asked_dir}/attempt={uuid.uuid4().hex}"
+        weather_requests(new, requested_at).repartition(partitions).write.parquet(attempt)
+        ask_weather(spark.read.schema(REQUESTS).parquet(attempt), fetch, requested_at).write.mode("append").parquet(answers_dir)
+    answers = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(answers_dir).select(*schemas.WEATHER_RESPONSES.fieldNames())
+    unanswered = spark.read.schema(REQUESTS).parquet(asked_dir).join(answers, ["req_lat", "req_lon"], "left_anti").select(
+        "response_id", instant(requested_at).alias("requested_at"), "req_lat", "req_lon", F.lit(None).cast("int").alias("status"),
+        F.lit(MAY_HAVE_BEEN_ASKED).alias("error"), F.lit(None).cast("string").alias("body"))
+    return answers.unionByName(unanswered)
 
 
-def fetch_and_load_customers_and_weather(store: TableStore, urls: DataFrame, fetch: Fetch, requested_at: dt.datetime,
-                                         partitions: int = 8, run_id: str | None = None) -> list[LoadResult]:
-    """Fetch the customers, load them, then look up and load the weather at their places.
-
-    ``urls`` names the pages of the customer service.  Its answers are stored
-    as received before they are read.  If a page fails, the run fails and
-    changes no table; without any customer it ends there, with no results.
-    """
-    run_id = run_id or _run_id()
-    pages_dir = f"{store.root}/_raw/customer_pages/run={run_id}/attempt={uuid.uuid4().hex[:8]}"
-    fetch_pages(urls, fetch).write.parquet(pages_dir)
-    feed = store.stage("customer_feed", customer_records(store.spark.read.parquet(pages_dir), requested_at))
-    if feed.isEmpty():
-        return []
-    store.create_tables({name: TARGET_SCHEMAS[name] for name in ("customer_details", "weather_details")})
-    loaded = load_customer_feed(store, feed, run_id=run_id)
-    places = payloads.flatten_customer_records(feed)
-    return [loaded, fetch_and_load_weather(store, places, fetch, requested_at, partitions=partitions, run_id=run_id)]
+def fetch_and_load_weather(store: TableStore, customers: DataFrame, fetch: Fetch, requested_at: dt.datetime,
+                           initial: DataFrame | None = None, partitions: int = 8,
+                           run_id: str | None = None, groups: int = 10) -> LoadResult:
+    """Look up the weather at every distinct customer place and load it."""
+    run_id = run_id or new_run_id()
+    return load_weather_responses(store, look_up_weather(store, customers, fetch, requested_at, run_id, partitions, groups), initial, run_id)
 
 
 # --------------------------------------------------------------------------
@@ -358,16 +342,17 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
 
     ``inputs`` holds ``sales_extract``, ``customer_feed`` and
     ``weather_responses``.  A weather day whose lookups all failed counts as a
-    rejected batch here; the other days still load.  ``initial`` gives the starting rows of a target the
+    rejected batch; the other days still load.  ``initial`` gives the starting rows of a target the
     store does not hold yet; without it an empty table is created.  Each
     load's start, end, counts and error are appended to the ``loads`` audit
     table; a failed load is recorded and then raised, and leaves its target
     unchanged.
     """
     initial = initial or {}
-    run_id = _run_id()
+    run_id = new_run_id()
     store.create_tables({name: schema for name, schema in TARGET_SCHEMAS.items()
                          if name not in initial})
+    store.create_staging_tables(TARGET_SCHEMAS)
 
     steps = [
         ("sales_order", lambda: load_sales_files(
@@ -375,8 +360,7 @@ def daily_load(spark: SparkSession, store: TableStore, inputs: dict[str, DataFra
         ("customer_details", lambda: load_customer_feed(
             store, inputs["customer_feed"], initial.get("customer_details"), run_id)),
         ("weather_details", lambda: load_weather_responses(
-            store, inputs["weather_responses"], initial.get("weather_details"), run_id,
-            fail_on_dead_day=False)),
+            store, inputs["weather_responses"], initial.get("weather_details"), run_id)),
     ]
     summary = []
     for name, step in steps:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.operators.validate import (any_broken, column_violations, duplicate_keys,
-                                          orphan_rows, rules_for)
+                                          orphan_rows, rejection_reason, rules_for)
 from storecast.functions.text import parse_coordinate
 from storecast.functions.time import utc_date
 from storecast.sources import payloads, tables
@@ -57,6 +57,22 @@ def customer_feed_violations(feed: DataFrame) -> DataFrame:
     return column_violations(feed, customer_feed_rules(), ["fetched_at", "id"])
 
 
+def quarantined_sales_rows(extract: DataFrame) -> DataFrame:
+    """Every row of a rejected file with its reason, as the sales load sets it aside.
+
+    A faultless row of such a file has the reason ``file_rejected``.
+    """
+    bad_files = extract.where(any_broken(sales_rules())).select(*FILE_KEY).distinct()
+    return extract.join(bad_files, FILE_KEY, "left_semi").withColumn("reason", rejection_reason(sales_rules(), "file_rejected"))
+
+
+def weather_response_violations(responses: DataFrame) -> DataFrame:
+    """One row per successful lookup and weather column rule that its observation breaks."""
+    observations = payloads.parse_weather_responses(responses, keep=["response_id", "requested_at"])
+    rules = rules_for(schemas.WEATHER_NOT_NULL, schemas.WEATHER_MAX_LENGTH)
+    return column_violations(observations, rules, ["response_id", "requested_at"])
+
+
 def weather_fetch_failures(responses: DataFrame) -> DataFrame:
     """Failed weather lookups with the reason, for a retry."""
     return payloads.failed_lookups(responses)
@@ -191,6 +207,14 @@ def run_customer_feed_violations(spark: SparkSession, root: str) -> DataFrame:
     return customer_feed_violations(tables.customer_feed(spark, root))
 
 
+def run_quarantined_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quarantined_sales_rows(tables.sales_extract(spark, root))
+
+
+def run_weather_response_violations(spark: SparkSession, root: str) -> DataFrame:
+    return weather_response_violations(tables.weather_responses(spark, root))
+
+
 def run_weather_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return weather_fetch_failures(tables.weather_responses(spark, root))
 
@@ -259,6 +283,15 @@ SELECT file_name, landed_at, CAST(count(*) AS BIGINT) AS rows,
 FROM sales_extract GROUP BY 1, 2 HAVING bad_rows > 0
 """
 
+QUARANTINED_SALES_ROWS_SQL = """
+WITH r AS (SELECT *, order_id IS NULL AS no_id, coalesce(length(product_id) > 100, false) AS long_id FROM sales_extract),
+f AS (SELECT file_name, landed_at FROM r GROUP BY ALL HAVING bool_or(no_id OR long_id))
+SELECT r.* EXCLUDE (no_id, long_id),
+       CASE WHEN no_id AND long_id THEN 'order_id_null,product_id_too_long' WHEN no_id THEN 'order_id_null'
+            WHEN long_id THEN 'product_id_too_long' ELSE 'file_rejected' END AS reason
+FROM r JOIN f USING (file_name, landed_at)
+"""
+
 _FEED_LENGTH_RULES = [("name", "name", 255), ("username", "username", 255),
                       ("email", "email", 255), ("phone", "phone", 255),
                       ("suite", "address.suite", 100), ("city", "address.city", 100),

@@ -9,10 +9,11 @@ and each task calls its locations one by one.
 
 Responses are returned exactly as received, with their status and error,
 so the caller stores them once and parses the stored copy; a lookup is
-never repeated to re-read a body.  A task that fails and is retried repeats
-the calls of its own locations only, so a run stores its responses in groups
-(:func:`storecast.plans.loads.fetch_and_load_weather`); keep ``fetch`` idempotent
-(or backed by a cache) if the service must never see a repeat.
+never repeated to re-read a body.  A weather lookup isn't repeated after a
+failure either: its place counts as a failed lookup until the next run.  To
+lose few places that way, a run asks in groups
+(:func:`storecast.plans.loads.look_up_weather`), and speculative execution
+should be off.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,13 +43,18 @@ def request_url(lat: Column, lon: Column, template: str = WEATHER_URL) -> Column
     return F.format_string(pattern, lat.cast("string"), lon.cast("string"))
 
 
-def _call_all(fetch: Fetch, timeout_error: str = "timeout"):
+# The error of a request that an earlier, failed try may have made.
+MAY_HAVE_BEEN_ASKED = "an earlier try may have asked"
+
+
+def _call_all(fetch: Fetch, timeout_error: str = "timeout", once: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        again = once and TaskContext.get().attemptNumber() > 0
         for pdf in batches:
             statuses, errors, bodies = [], [], []
             for url in pdf["url"]:
                 try:
-                    status, error, body = fetch(url)
+                    status, error, body = (None, MAY_HAVE_BEEN_ASKED, None) if again else fetch(url)
                 except Exception as exc:
                     status, error, body = None, f"{timeout_error}: {exc}", None
                 statuses.append(status)
@@ -61,30 +68,31 @@ def _call_all(fetch: Fetch, timeout_error: str = "timeout"):
     return run
 
 
-def fetch_weather(locations: DataFrame, fetch: Fetch, requested_at: dt.datetime,
-                  partitions: int = 8, template: str = WEATHER_URL) -> DataFrame:
-    """One stored lookup response per distinct ``(lat, lon)`` of ``locations``.
+REQUESTS = "response_id long, req_lat string, req_lon string, url string"
+
+
+def weather_requests(locations: DataFrame, requested_at: dt.datetime, template: str = WEATHER_URL) -> DataFrame:
+    """One request per distinct ``(lat, lon)`` of ``locations``, shaped like :data:`REQUESTS`.
 
-    Returns rows shaped like the ``weather_responses`` table: a response id
-    (a hash of the request time and place), the request time, the requested
-    coordinates as text, and status, error and body as received.
+    The response id is a hash of the request time and place.
     """
-    places = (locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .select("lat", "lon").distinct())
-    when = _instant(requested_at)
-    requests = places.select(
+    places = locations.where("lat is not null and lon is not null").select("lat", "lon").distinct()
+    return places.select(
         F.xxhash64(F.lit(requested_at.isoformat()), "lat", "lon").alias("response_id"),
-        F.col("lat").cast("string").alias("req_lat"),
-        F.col("lon").cast("string").alias("req_lon"),
+        F.col("lat").cast("string").alias("req_lat"), F.col("lon").cast("string").alias("req_lon"),
         request_url(F.col("lat"), F.col("lon"), template).alias("url"))
-    out_schema = ("response_id long, req_lat string, req_lon string, status int, error string, "
-                  "body string")
-    answered = requests.repartition(partitions, "req_lat", "req_lon").mapInPandas(
-        _call_all(fetch), out_schema)
-    return answered.select(
-        "response_id",
-        when.alias("requested_at"),
-        "req_lat", "req_lon", "status", "error", "body")
+
+
+def ask_weather(requests: DataFrame, fetch: Fetch, requested_at: dt.datetime) -> DataFrame:
+    """The answer to each request as received, shaped like the ``weather_responses`` table.
+
+    No request is made twice: a second try of a task calls nothing, and its
+    requests get the error :data:`MAY_HAVE_BEEN_ASKED`.  ``requests`` must come
+    from a written table, so that no shuffle can restart the calls.
+    """
+    answered = requests.mapInPandas(_call_all(fetch, once=True),
+                                    "response_id long, req_lat string, req_lon string, status int, error string, body string")
+    return answered.select("response_id", instant(requested_at).alias("requested_at"), "req_lat", "req_lon", "status", "error", "body")
 
 
 def fetch_pages(urls: DataFrame, fetch: Fetch) -> DataFrame:
@@ -105,10 +113,10 @@ def customer_records(pages: DataFrame, fetched_at: dt.datetime) -> DataFrame:
                                     F.coalesce("error", F.col("status").cast("string"), F.lit("no answer"))))
     body = F.when(is_array, F.col("body")).otherwise(failed.cast("string"))
     return (pages.select(F.inline(F.from_json(body, T.ArrayType(schemas.CUSTOMER_RECORD))))
-            .select(_instant(fetched_at).alias("fetched_at"), *schemas.CUSTOMER_RECORD.fieldNames()))
+            .select(instant(fetched_at).alias("fetched_at"), *schemas.CUSTOMER_RECORD.fieldNames()))
 
 
-def _instant(when: dt.datetime) -> Column:
+def instant(when: dt.datetime) -> Column:
     """A timestamp literal for an instant, independent of the session zone."""
     if when.tzinfo is None:
         when = when.replace(tzinfo=dt.timezone.utc)

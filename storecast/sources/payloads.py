@@ -43,14 +43,13 @@ def with_lookup_outcome(responses: DataFrame) -> DataFrame:
     """Add ``_p`` (the parsed body) and ``reason`` (NULL for a successful lookup).
 
     A lookup succeeds when its status is 200 and its body is a JSON object
-    with numeric ``coord.lat``, ``coord.lon``, ``dt`` and ``timezone`` that fit
-    the table's key columns.
+    with numeric ``coord.lat``, ``coord.lon``, ``dt`` and ``timezone``.  Numbers
+    that don't fit the table's columns still succeed; they become NULL.
     """
     p = F.col("_p")
     usable = (_is_json_object(F.col("body"))
-              & p["coord"]["lat"].try_cast("decimal(18,4)").isNotNull()
-              & p["coord"]["lon"].try_cast("decimal(18,4)").isNotNull()
-              & local_time(p["dt"], p["timezone"]).isNotNull())
+              & p["coord"]["lat"].isNotNull() & p["coord"]["lon"].isNotNull()
+              & p["dt"].isNotNull() & p["timezone"].isNotNull())
     reason = (F.when(F.col("body").isNull(), F.lit(NO_RESPONSE))
               .when(F.col("status").isNull() | (F.col("status") != 200), F.lit(HTTP_ERROR))
               .when(~F.coalesce(usable, F.lit(False)), F.lit(BAD_BODY)))

@@ -94,6 +94,22 @@ class TableStore:
         empty = self.spark.createDataFrame([], schema)
         self._register(table, self._write_version(table, empty, []))
 
+    @property
+    def staging_database(self) -> str:
+        """The database of the staging tables, which show what :meth:`stage` wrote last."""
+        return f"{self.database}_staging"
+
+    def create_staging_tables(self, tables: dict[str, T.StructType], replace: bool = False) -> None:
+        """Register an empty staging table for every table of ``tables`` that has none; with ``replace``, for all."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.staging_database} "
+                       f"LOCATION '{self.root}/_catalog/{self.staging_database}.db'")
+        for name, schema in tables.items():
+            known = self.spark.catalog.tableExists(f"{self.staging_database}.{name}")
+            if replace or not known:
+                self.stage(name, self.spark.createDataFrame([], schema))
+            if not known:
+                self.spark.catalog.createTable(f"{self.staging_database}.{name}", self.staging_dir(name), "parquet", schema)
+
     def create_tables(self, tables: dict[str, T.StructType], replace: bool = False) -> None:
         """Register every table of ``tables`` (name to schema) with an empty first version.
 
@@ -168,6 +184,8 @@ class TableStore:
         """
         path = self.staging_dir(table)
         df.write.mode("overwrite").parquet(path)
+        if self.spark.catalog.tableExists(f"{self.staging_database}.{table}"):
+            self.spark.catalog.refreshTable(f"{self.staging_database}.{table}")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def quarantine(self, table: str, df: DataFrame, part: str | None = None) -> None:

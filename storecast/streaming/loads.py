@@ -154,9 +154,9 @@ def merge_micro_batch(store: TableStore, spec: StreamSpec, initial: DataFrame,
               .unionByName(winners.select(*spec.columns))
               .unionByName(restored.select(*spec.columns)))
 
-    rejected = status.where(~F.col("accepted")).join(touched, spec.batch_cols, "left_semi")
-    store.quarantine(spec.table, rows.drop("_bad").join(rejected.select(*spec.batch_cols),
-                                                        spec.batch_cols, "left_semi"), part)
+    # Rows of rejected batches, and rows without a key, which no batch can load.
+    judged = rows.drop("_bad").join(status.select(*spec.batch_cols, "accepted"), spec.batch_cols)
+    store.quarantine(spec.table, judged.where(~F.col("accepted") | ~key_ok).drop("accepted"), part)
     audit = status.join(touched, spec.batch_cols, "left_semi").select(
         F.lit(int(batch_id)).cast("long").alias("batch_id"),
         F.to_json(F.struct(*spec.batch_cols)).alias("batch"),

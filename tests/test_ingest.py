@@ -69,8 +69,6 @@ def test_condition_edge_cases(spark):
     (200, body(lon='"-20.25"'), "bad_body"),
     (200, "[]", "bad_body"),
     (200, body(lon='"NaN"'), "bad_body"),
-    (200, body(lon="1e30"), "bad_body"),
-    (200, body(epoch="1e15"), "bad_body"),
     (200, body() + " and more", "bad_body"),
     (200, body() + "," + body(), "bad_body"),
     (None, body(), "http_error"),
@@ -82,6 +80,17 @@ def test_failures_and_their_reasons(spark, status, text, reason):
     assert [g["reason"] for g in got] == [reason]
 
 
+def test_numbers_too_large_for_the_table_succeed_and_are_reported(spark):
+    # Made-up bodies: a place and a time that no column can hold, and a condition text that is too long.
+    rows = [(200, body(lon="1e30")), (200, body(epoch="1e15")), (200, body(weather='[{"id":800,"main":"%s"}]' % ("é" * 56))), (200, body())]
+    df = responses(spark, rows)
+    assert quality.weather_fetch_failures(df).count() == 0
+    parsed = ingest.parse_weather_responses(df).orderBy("response_id").collect()
+    assert len(parsed) == 4 and parsed[0]["lon"] is None and parsed[1]["date"] is None
+    found = quality.weather_response_violations(df).orderBy("response_id").collect()
+    assert [(r["rule"], r["length"]) for r in found] == [("lon_null", None), ("date_null", None), ("weather_type_too_long", 56)]
+
+
 def test_condition_code_with_a_decimal_point(spark):
     text = body(weather='[{"id":800.0,"main":"Clear","description":"clear sky"}]')
     assert ingest.parse_weather_responses(responses(spark, [(200, text)])).first()["weather_id"] == 800

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.operators.shape import flatten_structs
-from storecast.plans import loads
+from storecast.plans import customer_runs, loads
 from storecast.session import new_work_dir
-from storecast.sources.lookup import customer_records, fetch_pages, request_url
+from storecast.sources.lookup import MAY_HAVE_BEEN_ASKED, customer_records, fetch_pages, request_url
 from storecast.sources.store import TableStore
 
 def make_fake_weather(log_path: str):
@@ -102,6 +102,28 @@ def test_a_rerun_asks_only_for_places_without_a_response(spark, scratch_dir):
     assert len(calls) == len(set(calls)) == 6 and result.table.count() == 6
 
 
+def test_a_failed_run_repeats_no_call_when_it_starts_again(spark, scratch_dir):
+    """The fake service ends the task at one place; that place's group counts as failed lookups."""
+    places = spark.createDataFrame([(D(lat), D("7")) for lat in range(1, 13)], "lat decimal(18,4), lon decimal(18,4)")
+    store = TableStore(spark, new_work_dir(spark, "claims"), database="claims_test")
+    log_path = os.path.join(scratch_dir, "calls.txt")
+    answer = make_fake_weather(log_path)
+
+    def break_off(url):
+        answer(url)
+        if "lat=5.0" in url:
+            raise SystemExit("broken off for the test")
+        return 404, None, None
+
+    with pytest.raises(Exception):
+        loads.look_up_weather(store, places, break_off, WHEN, "one", partitions=1, groups=3).count()
+    again = loads.look_up_weather(store, places, answer, WHEN, "one", partitions=1, groups=3).collect()
+    with open(log_path) as f:
+        calls = f.read().split()
+    assert len(calls) == len(set(calls)) and len(again) == 12
+    assert 0 < sum(r["error"] == MAY_HAVE_BEEN_ASKED for r in again) < 12
+
+
 def test_customers_and_their_weather_in_one_run(spark, scratch_dir):
     weather = make_fake_weather(os.path.join(scratch_dir, "calls.txt"))
     people = [{"id": n, "name": "Ann", "address": {"geo": {"lat": str(n), "lng": "7"}}} for n in (1, 2)]
@@ -111,13 +133,14 @@ def test_customers_and_their_weather_in_one_run(spark, scratch_dir):
     def run(name, *pages):
         store = TableStore(spark, new_work_dir(spark, name), database=f"both_{name}")
         urls = spark.createDataFrame([(f"https://x/{page}",) for page in pages], "url string")
-        return store, lambda: loads.fetch_and_load_customers_and_weather(
+        return store, lambda: customer_runs.fetch_and_load_customers_and_weather(
             store, urls, lambda url: answers[url] if url in answers else weather(url), WHEN, partitions=1)
 
     store, load = run("full", "ok", "none")
-    customers, observations = load()
-    assert customers.table.count() == 2 and observations.table.count() == 2
-    assert run("empty", "none")[1]() == []
+    summary = load().first()
+    assert summary["loaded"] and summary["customers_added"] == summary["weather_added"] == 2
+    assert store.current("customer_details").count() == store.current("weather_details").count() == 2
+    assert run("empty", "none")[1]() is None
     for name in ("down", "odd"):
         store, load = run(name, "ok", name)
         with pytest.raises(Exception, match="no customer records from https://x/" + name):

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import pytest
 
-from storecast.plans import (customers, exports, ingest, loads, quality, sales_reports,
-                             weather_reports)
+from storecast.plans import (baskets, customers, exports, ingest, load_history, loads, place_days, quality,
+                             sales_reports, weather_reports)
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-MODULES = [sales_reports, weather_reports, quality, ingest, loads, customers, exports]
+MODULES = [sales_reports, weather_reports, quality, ingest, loads, customers, exports, load_history, baskets, place_days]
 # Row-multiplying or slow queries, checked separately on the smallest tables.
 SEPARATE = {"enriched_sales"}
 ORDERED = {"customer_summary", "product_summary", "top_products", "top_customers", "top_cities"}
@@ -54,8 +54,6 @@ def test_matches_its_sql_on_odd_tables(spark, odd, odd_duck, runner, sql, name):
 
 @pytest.mark.parametrize("runner,sql,name", CASES)
 def test_matches_its_sql_on_small_tables(spark, sf001, small_duck, runner, sql, name):
-    if name == "load_weather_responses":
-        pytest.skip("these tables hold a day without a successful lookup; tested below")
     got = rows_of_spark(runner(spark, sf001))
     want = rows_of_sql(small_duck, sql)
     assert_same_rows(got, want, ordered=name in ORDERED)
@@ -82,16 +80,14 @@ def test_enriched_sales_matches_its_sql(spark, sf001, small_duck):
     assert got["h"] is not None
 
 
-def test_weather_load_fails_whole_when_a_day_has_no_successful_lookup(spark, sf001):
-    """The smallest tables hold a day whose only lookups all failed."""
+def test_a_day_without_a_successful_lookup_is_one_rejected_batch(spark, sf001):
+    """The smallest tables hold a day whose only lookups all failed; the other days still load."""
     from storecast.session import new_work_dir
     from storecast.sources import tables
     from storecast.sources.store import TableStore
 
     store = TableStore(spark, new_work_dir(spark, "dead_day"), database="dead_day_test")
-    with pytest.raises(loads.LoadError):
-        loads.load_weather_responses(store, tables.weather_responses(spark, sf001),
-                                     tables.weather_details(spark, sf001))
-    assert not store.exists("weather_details")
-    audit = store.read_audit("weather_details_batches")
-    assert audit.where("reason = 'every_lookup_failed'").count() >= 1
+    result = loads.load_weather_responses(store, tables.weather_responses(spark, sf001), tables.weather_details(spark, sf001))
+    audit = store.read_audit("weather_details_batches").where("status = 'rejected'").collect()
+    assert "every_lookup_failed" in {r["reason"] for r in audit} and len(audit) == result.batches_rejected
+    assert result.batches_accepted > 0 and store.current("weather_details").count() == result.rows_after
