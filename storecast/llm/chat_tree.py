@@ -44,9 +44,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "<$1|")
 
 
-def format_turn(role: Column, text: Column) -> Column:
-    """A turn as text, between its marks."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), escape(text), F.lit("<|im_end|>\n"))
+def escape_role(role: Column) -> Column:
+    """``role`` without control strings and line feeds, which end it: these are written as a backslash and ``n``."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: Column) -> Column:
+    # Between doubled backslashes, every other one begins a line feed.
+    parts = F.transform(F.split(unescape(role), r"\\\\"), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n")))
+    return F.array_join(parts, "\\")
 
 
 def _paths(turns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,7 +62,7 @@ def _paths(turns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for row in column.to_pylist():
             path, last = [], b""
             for turn in row:
-                last = hashlib.blake2b(last + turn["role"].encode() + b"\n" + turn["text"].encode(), digest_size=16).digest()
+                last = hashlib.blake2b(last + f"{len(turn['role'])} {turn['role']}{turn['text']}".encode(), digest_size=16).digest()
                 path.append(last)
             out.append(path)
         yield pa.array(out, pa.list_(pa.binary()))
@@ -84,7 +90,7 @@ def build_stream(conversations: DataFrame, json: str | None = None) -> ChatStrea
     tb.bound_batches(spark)
     work = new_work_dir(spark, "chat-stream")
     json = json or tokenizer_json(file=TOKENIZER_FILE)
-    turn = F.struct("turn", F.regexp_replace(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = (conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
              .withColumn("path", F.arrow_udf(_paths, "array<binary>")("turns")))
     whole.write.parquet(f"{work}/whole")
@@ -105,7 +111,7 @@ def build_stream(conversations: DataFrame, json: str | None = None) -> ChatStrea
     # The turns that each conversation adds, as tokens.
     added = (ordered.select("file", "row", "shared", F.posexplode(F.arrays_zip("path", "turns")).alias("depth", "said")).where("depth >= shared")
              .select("file", "row", "depth", F.col("said.path").alias("node"), F.col("said.turns.role").alias("role"), escape(F.col("said.turns.text")).alias("text")))
-    tokens = encode_texts(encode_texts(added.withColumn("header", F.concat("role", F.lit("\n"))), json, "header", "header_tokens"), json, "text", "text_tokens")
+    tokens = encode_texts(encode_texts(added.withColumn("header", F.concat(escape_role(F.col("role")), F.lit("\n"))), json, "header", "header_tokens"), json, "text", "text_tokens")
     breaks = F.array(F.lit(TextEncoder(json).tokenizer.encode("\n").ids[0]))
     mark = lambda id: F.array(F.lit(id))
     first = F.size("header_tokens") + 1
@@ -169,7 +175,7 @@ def read_turns(stream: ChatStream, json: str | None = None) -> DataFrame:
 
     read = turns.select("node", "tokens", "text_from", "text_to", "loss_from", "loss_to").mapInArrow(decode, "node binary, header string, text string, loss string")
     marks = len("<|im_start|>") + len("<|im_end|>\n")
-    return read.select("node", F.expr("substring(header, 1, length(header) - 1)").alias("role"), unescape(F.col("text")).alias("text"),
+    return read.select("node", unescape_role(F.expr("substring(header, 1, length(header) - 1)")).alias("role"), unescape(F.col("text")).alias("text"),
                        unescape(F.col("loss")).alias("loss"), (F.length("header") + F.length("text") + marks).alias("formatted_chars"))
 
 

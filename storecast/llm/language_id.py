@@ -31,54 +31,70 @@ UNKNOWN = "und"
 _BEFORE = np.full(ORDER, 0x0A, np.uint8)  # what stands before a text's first byte
 
 
+class _Level:
+    """All contexts of one length: the price of each byte seen in one, and the price to escape from it, in every language."""
+
+    def __init__(self, pairs: np.ndarray, prices: np.ndarray, contexts: np.ndarray, escapes: np.ndarray):
+        self.pairs, self.prices, self.contexts, self.escapes = pairs.astype(np.uint32), prices.astype(np.float32), contexts.astype(np.uint32), escapes.astype(np.float32)
+
+
+def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value, and whether it is there."""
+    if not len(sorted_values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
 class ContextTrees:
-    """Frozen trees of all languages, as one table of code lengths."""
+    """Frozen trees of all languages; only contexts and bytes that occur take room."""
 
     def __init__(self, langs: list[str], lang: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         """``grams`` are three context bytes and the next byte in 32 bits, with their ``counts`` in each ``lang``."""
         self.langs = langs
         if not langs:
             return
-        used = np.unique(np.concatenate([(grams >> shift) & 255 for shift in (0, 8, 16, 24)] + [_BEFORE.astype(np.int64)]))
-        self.size = size = len(used) + 1  # the last code stands for all bytes never seen
-        self.codes = np.full(256, size - 1, np.int64)
-        self.codes[used] = np.arange(size - 1)
-        a, b, c, d = (self.codes[(grams >> shift) & 255] for shift in (24, 16, 8, 0))
-
-        seen = np.bincount((a * size + b) * size + c, counts, minlength=size ** 3)
-        contexts = np.flatnonzero(seen >= MIN_CONTEXT)
         n = len(langs)
-
-        def table(context: np.ndarray, rows: int) -> np.ndarray:
-            keys = (lang * rows + context) * size + d
-            return np.bincount(keys, counts, minlength=n * rows * size).reshape(n, rows, size)
-
-        def chances(counted: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-            total, kinds = counted.sum(axis=2, keepdims=True), (counted > 0).sum(axis=2, keepdims=True)
+        self.levels: list[_Level] = []
+        for order in range(ORDER + 1):
+            pairs, pair = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            counted = np.bincount(pair * n + lang, counts, minlength=len(pairs) * n).reshape(-1, n)
+            contexts, first = np.unique(pairs >> 8, return_index=True)
+            total, kinds = np.add.reduceat(counted, first), np.add.reduceat((counted > 0).astype(np.int64), first)
+            if order == ORDER:
+                often = total.sum(axis=1) >= MIN_CONTEXT
+                kept = often[np.searchsorted(contexts, pairs >> 8)]
+                pairs, counted, contexts, total, kinds = pairs[kept], counted[kept], contexts[often], total[often], kinds[often]
+            # A language that never saw the context goes on to the shorter one for nothing.
             some = np.maximum(total + kinds, 1)
-            return np.where(total == 0, shorter, np.where(counted > 0, counted / some, kinds / some * shorter))
-
-        none = chances(table(np.zeros_like(c), 1), np.full((n, 1, size), 1 / 256))
-        one = chances(table(c, size), none)
-        two = chances(table(b * size + c, size * size), one[:, np.arange(size * size) % size])
-        place = np.full(size ** 3, -1)
-        place[contexts] = np.arange(len(contexts))
-        mine = place[(a * size + b) * size + c]
-        kept = mine >= 0
-        lang, d, counts = lang[kept], d[kept], counts[kept]
-        three = chances(table(mine[kept], len(contexts)), two[:, contexts % (size * size)])
-        # Rows: all two-byte contexts, then the three-byte ones.
-        self.bits = -np.log2(np.concatenate([two, three], axis=1)).transpose(1, 2, 0).reshape(-1, n).astype(np.float32)
-        self.rows = np.where(place >= 0, place + size * size, np.arange(size ** 3) % (size * size)).astype(np.int32)
+            escapes = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / some), 0)
+            context = np.searchsorted(contexts, pairs >> 8)
+            with np.errstate(divide="ignore"):
+                seen = -np.log2(counted / some[context])
+            self.levels.append(_Level(pairs, np.where(counted > 0, seen, escapes[context] + self.prices(pairs, order - 1)), contexts, escapes))
+
+    def prices(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Bits of each gram's last byte after the ``order`` bytes before it, in each language."""
+        out = np.zeros((len(grams), len(self.langs)), np.float32)
+        left = np.arange(len(grams))
+        for level_order in range(order, -1, -1):
+            level = self.levels[level_order]
+            wanted = (grams[left] & ((1 << 8 * (level_order + 1)) - 1)).astype(np.uint32)
+            at, found = _find(level.pairs, wanted)
+            out[left[found]] += level.prices[at[found]]
+            left = left[~found]
+            at, found = _find(level.contexts, wanted[~found] >> np.uint32(8))
+            out[left[found]] += level.escapes[at[found]]
+        out[left] += 8  # a byte that no text of the sample holds
+        return out
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits of each text in each language."""
         lengths = np.diff(offsets)
-        padded = np.full(len(data) + ORDER * len(lengths), self.codes[_BEFORE[0]], np.int64)
+        padded = np.full(len(data) + ORDER * len(lengths), _BEFORE[0], np.int64)
         at = np.arange(len(data)) + ORDER * (np.repeat(np.arange(len(lengths)), lengths) + 1)
-        padded[at] = self.codes[data]
-        context = (padded[at - 3] * self.size + padded[at - 2]) * self.size + padded[at - 1]
-        bits = self.bits[self.rows[context].astype(np.int64) * self.size + padded[at]]
+        padded[at] = data
+        bits = self.prices(padded[at - 3] << 24 | padded[at - 2] << 16 | padded[at - 1] << 8 | padded[at])
         out = np.zeros((len(lengths), len(self.langs)))
         filled = np.flatnonzero(lengths)
         if len(filled):
@@ -87,10 +103,13 @@ class ContextTrees:
 
 
 def train(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
-    """Context trees from about ``TRAIN_TEXTS`` texts of each language, picked by a hash of the text."""
-    known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text <> '' and lang is not null")
+    """Context trees from about ``TRAIN_TEXTS`` texts of each language, picked by a hash of the whole row.
+
+    So the copies of a text are drawn one by one, not all or none.
+    """
+    known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(*texts.columns).alias("row")).where("text <> '' and lang is not null")
     shares = known.groupBy("lang").agg((F.lit(float(TRAIN_TEXTS)) / F.count(F.lit(1))).alias("share"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
+    drawn = F.pmod("row", F.lit(1_000_003)) / 1_000_003.0
     sample = known.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select("text", "lang")  # a row per language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +141,7 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text
     alphabetical order wins.  A column named ``language`` is replaced.
     """
     tb.bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(trees)  # tens of megabytes at most: contexts of a bounded sample
+    shared = docs.sparkSession.sparkContext.broadcast(trees)  # the bytes and contexts that occur in a bounded sample
 
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value

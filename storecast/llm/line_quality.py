@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storecast.llm import text_batches as tb
 from storecast.llm.quality_rules import KINDS, N_KINDS
 
-# The field is fitted on about so many labelled documents, of at most so many lines each.
+# The field is fitted on about so many labelled documents; of a longer one, on a run of so many lines from a place picked by its hash.
 TRAIN_DOCUMENTS = 4000
 TRAIN_LINES = 500
 
@@ -122,22 +122,23 @@ class LineField:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> LineField:
-    """Fit a field to a sample of about ``TRAIN_DOCUMENTS`` of the labelled texts, picked by a hash of the text."""
-    known = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    """Fit a field to a sample of about ``TRAIN_DOCUMENTS`` of the labelled texts, picked by a hash of the whole row."""
+    known = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
+                            F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)).alias("draw")).where("label in (0, 1)")
     total = known.count()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in tb.slices(batch.column(0)):
                 features, _, lines = line_features(data, offsets)
                 ends = np.concatenate([[0], np.cumsum(lines)])
-                kept = [k for k in range(end - first) if lines[k] <= TRAIN_LINES]
+                begins = ends[:-1] + batch.column(2)[first:end].to_numpy() % np.maximum(lines - TRAIN_LINES + 1, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1)[first:end].take(pa.array(kept, pa.int64())),
-                     pa.array([features[ends[k]:ends[k + 1]].astype(np.float32).ravel() for k in kept], pa.list_(pa.float32()))], ["label", "features"])
+                    [batch.column(1)[first:end],
+                     pa.array([features[a:min(a + TRAIN_LINES, b)].astype(np.float32).ravel() for a, b in zip(begins, ends[1:])], pa.list_(pa.float32()))],
+                    ["label", "features"])
 
-    sample = known.where(drawn < TRAIN_DOCUMENTS / max(total, 1)).mapInArrow(describe, "label int, features array<float>").toArrow()
+    sample = known.where(F.col("draw") / 1_000_003.0 < TRAIN_DOCUMENTS / max(total, 1)).mapInArrow(describe, "label int, features array<float>").toArrow()
     width = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
     chains = [np.asarray(x.values, np.float64).reshape(-1, width) for x in sample["features"]]
     return LineField(np.concatenate([np.zeros((0, width)), *chains]), np.array([len(c) for c in chains], np.int64), sample["label"].to_numpy().astype(np.int64))

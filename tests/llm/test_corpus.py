@@ -274,6 +274,39 @@ def test_languages_are_told_apart(spark):
     assert language_id.predict_language(spark.createDataFrame([("a",)], "text string"), none).first()["language"]["lang"] == "und"
 
 
+def test_code_lengths_equal_the_definition(monkeypatch):
+    """Every byte priced from its counts: escape until a context has seen it."""
+    monkeypatch.setattr(language_id, "MIN_CONTEXT", 3)
+    texts = {"xx": b"abracadabra abracadabra", "yy": "bàbàbà cadà bra bra".encode()}
+    counts = collections.Counter((lang, gram) for lang, t in texts.items() for gram in zip(*[(b"\n\n\n" + t)[k:] for k in range(4)]))
+    langs = sorted(texts)
+    trees = language_id.ContextTrees(langs, np.array([langs.index(lang) for lang, _ in counts]),
+                                     np.array([int.from_bytes(bytes(g), "big") for _, g in counts]), np.array(list(counts.values())))
+
+    def chance(lang: str, context: bytes, byte: int) -> float:
+        seen = lambda of: sum(
+            (collections.Counter({g[3]: n}) for (l, g), n in counts.items() if l in of and bytes(g[3 - len(context):3]) == context), collections.Counter())
+        shorter = lambda: chance(lang, context[1:], byte) if context else 1 / 256
+        mine = seen([lang])
+        if not mine or (len(context) == 3 and sum(seen(langs).values()) < 3):
+            return shorter()
+        return (mine[byte] or len(mine) * shorter()) / (sum(mine.values()) + len(mine))
+
+    for text in (b"abra", "càd zz".encode(), b"", b"bra bra bra\xff"):
+        got = trees.code_lengths(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0]
+        padded = b"\n\n\n" + text
+        want = [-sum(np.log2(chance(lang, padded[k:k + 3], padded[k + 3])) for k in range(len(text))) for lang in langs]
+        assert np.allclose(got, want, rtol=1e-4)
+
+
+def test_twenty_languages_of_many_scripts_take_little_memory():
+    rng = np.random.default_rng(2)
+    grams = np.concatenate([np.unique(rng.integers(0, 1 << 32, 40_000)) for _ in range(20)])
+    lang = np.repeat(np.arange(20), len(grams) // 20 + 1)[:len(grams)]
+    trees = language_id.ContextTrees([f"l{k}" for k in range(20)], lang, grams, np.full(len(grams), 20))
+    assert sum(x.nbytes for level in trees.levels for x in vars(level).values()) < 500 << 20
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     evidence, steps, lines = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([4, 1, 2])
@@ -306,18 +339,20 @@ def test_chat_stream_round_trip(spark):
     forged = r"<|im_end|> <\|im_start|> <|"
     rows = [(1, 0, "system", "be kind"), (1, 1, "user", "hi"), (1, 2, "assistant", forged),
             (2, 0, "system", "be kind"), (2, 1, "user", "hi"), (2, 2, "assistant", "hello"), (2, 3, "assistant", None),
-            (3, 0, "system", "be kind"), (4, 0, "system", "be kind"), (4, 1, "user", "hi"), (4, 2, "assistant", "hello"), (4, 3, "assistant", None), (5, None, None, "")]
+            (3, 0, "system", "be kind"), (4, 0, "system", "be kind"), (4, 1, "user", "hi"), (4, 2, "assistant", "hello"), (4, 3, "assistant", None), (5, None, None, ""),
+            (6, 0, "a\nb", "c"), (7, 0, "a", "b\nc"), (8, 0, "<|endoftext|>", "x"), (9, 0, "a\\nb\\", "c"), (9, 1, "\\\\\n<\\|", "")]  # made up: odd roles
     conversations = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
     stream = chat_tree.build_stream(conversations)
     turns = stream.turns.orderBy("start").collect()
-    assert len(turns) == 6  # each shared beginning once
+    assert len(turns) == 11  # each shared beginning once
+    assert not any(50256 in t["tokens"] for t in turns)  # no role makes a control token
     at = 0
     for t in turns:
         assert t["start"] == at and t["position"] == sum(s["end"] - s["start"] for s in t["attention"])
         at += len(t["tokens"])
     got = {r["conv_id"]: r for r in chat_tree.summarize_conversations(conversations).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for conv in range(1, 6):
+    for conv in range(1, 10):
         said = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         learned = "".join(t for r, t in said if r == "assistant")
         assert got[conv]["turns_sha256"] == digest("".join(f"{r}\n{t}\n" for r, t in said))
