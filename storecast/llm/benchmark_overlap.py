@@ -47,26 +47,41 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Windows:
-    """The word windows of some items: word numbers (-1 past the end of a short item) and item per window."""
+    """The word windows of some items, as places in one sequence of word numbers (-1 past the end of a short item)."""
 
     def __init__(self, ids: list[str], texts: list[str], size: int):
-        self.ids, words, items = ids, [], []
+        self.ids, self.size = ids, size
         hashes = [_words(data, offsets)[0] for text in texts for _, _, data, offsets in tb.slices(pa.array([text]))]
         self.terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
+        none = np.zeros(0, np.int32)
+        words, begins, items, at = [none], [none], [none], 0
         for item, found in enumerate(hashes):
             if len(found):
-                row = np.full(max(size, len(found)), -1)
+                row = np.full(max(size, len(found)), -1, np.int32)
                 row[:len(found)] = np.searchsorted(self.terms, found)
-                words.append(np.lib.stride_tricks.sliding_window_view(row, size))
-                items.append(np.full(len(words[-1]), item))
-        self.words = np.concatenate(words) if words else np.zeros((0, size), np.int64)
-        self.items = np.concatenate(items) if items else np.zeros(0, np.int64)
-        self.sizes = (self.words >= 0).sum(axis=1)
+                words.append(row)
+                begins.append(np.arange(at, at + len(row) - size + 1, dtype=np.int32))
+                items.append(np.full(len(begins[-1]), item, np.int32))
+                at += len(row)
+        self.sequence, self.begins, self.items = np.concatenate(words), np.concatenate(begins), np.concatenate(items)
+
+    def __len__(self) -> int:
+        return len(self.begins)
+
+    def words(self, window: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        return self.sequence[self.begins[window] + offset]
+
+    def sizes(self, window: np.ndarray) -> np.ndarray:
+        """Words of each window."""
+        return (self.sequence[self.begins[window][:, None] + np.arange(self.size)] >= 0).sum(axis=1)
 
     def rarest_first(self, counts: np.ndarray) -> None:
         """Order each window's places by how often their word occurs in the documents."""
-        frequency = np.where(self.words >= 0, counts[self.words] if len(counts) else 0, np.iinfo(np.int64).max)
-        self.order = np.argsort(frequency, axis=1, kind="stable")
+        self.order = np.zeros((len(self), self.size), np.int16)
+        for start in range(0, len(self), 1 << 16):
+            words = self.sequence[self.begins[start:start + (1 << 16)][:, None] + np.arange(self.size)]
+            frequency = np.where(words >= 0, counts[words], np.iinfo(np.int64).max)
+            self.order[start:start + (1 << 16)] = np.argsort(frequency, axis=1, kind="stable")
 
 
 def build_index(docs: DataFrame, windows: Windows, gap: int) -> DataFrame:
@@ -106,9 +121,9 @@ def find_windows(terms: np.ndarray, counts: np.ndarray, places: np.ndarray, wind
     """Windows that occur in a segment: window number, place of its first word, and whether every word is in place."""
     listed = (np.repeat(terms, counts).astype(np.uint64) << _PLACE_BITS) | places.astype(np.uint64)
     begin = np.concatenate([[0], np.cumsum(counts)])
-    window = np.arange(len(windows.words))
+    window = np.arange(len(windows))
     offset = windows.order[:, 0]
-    term = windows.words[window, offset]
+    term = windows.words(window, offset)
     at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
     here = np.flatnonzero(terms[at] == term) if len(terms) else at[:0]
     sizes = counts[at[here]]
@@ -117,9 +132,9 @@ def find_windows(terms: np.ndarray, counts: np.ndarray, places: np.ndarray, wind
     start = places[np.repeat(begin[at[here]], sizes) + nth].astype(np.int64) - offset[window]
     exact = np.ones(len(window), bool)
     window, start, exact = (x[start >= 0] for x in (window, start, exact))
-    for k in range(1, windows.words.shape[1]):
-        offset = windows.order[window, k]
-        term = windows.words[window, offset]
+    for k in range(1, windows.size):
+        offset = windows.order[window, k].astype(np.int64)
+        term = windows.words(window, offset)
         wanted = (np.maximum(term, 0).astype(np.uint64) << _PLACE_BITS) | (start + offset).astype(np.uint64)
         low = wanted - np.minimum(slack, start + offset).astype(np.uint64)
         found = listed[np.minimum(np.searchsorted(listed, low), len(listed) - 1)] if len(listed) else low
@@ -147,7 +162,7 @@ def _search(index: DataFrame, windows: Windows, gap: int, slack: int) -> DataFra
                 doc, window, start, exact = doc[order], window[order], start[order] - starts[doc[order]], exact[order]
                 matches = pa.StructArray.from_arrays(
                     [ids.take(pa.array(known.items[window])), pa.array(start, pa.int64()),
-                     pa.array(start + known.sizes[window], pa.int64()), pa.array(exact)], ["item_id", "start", "end", "exact"])
+                     pa.array(start + known.sizes(window), pa.int64()), pa.array(exact)], ["item_id", "start", "end", "exact"])
                 ends = np.searchsorted(doc, np.arange(len(doc_ids) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids, text_keys, n_words, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), matches)],
