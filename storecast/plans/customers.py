@@ -9,14 +9,19 @@ transitively, as connected components.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.measures import QTY_TYPE, REV_TYPE
 from storecast.functions.text import email_key, phone_key
 from storecast.operators.graph import connected_components
 from storecast.operators.validate import any_broken
 from storecast.plans.quality import customer_feed_rules
+from storecast.session import new_work_dir
 from storecast.sources import payloads, tables
+from storecast.sources.store import TableStore
 
 VALUE_COLUMNS = ["name", "username", "email", "phone", "suite", "city", "zipcode", "lat", "lon"]
 
@@ -109,6 +114,31 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
             .select("id", F.col("component").alias("group_id"), "group_size"))
 
 
+def merge_customers(store: TableStore, sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """One record per person, with the totals of the person's sales.
+
+    Ids belong to one person if :func:`customer_identity_groups` links them.
+    Each value is that of the smallest id that has one, coordinates as a pair.
+    Writes the tables ``merged_customers`` and ``customer_persons`` (which
+    person each id belongs to).
+    """
+    persons = store.publish("customer_persons", customer_identity_groups(customers).select("id", F.col("group_id").alias("person_id")).distinct(), ["id"])
+
+    def first(present: Column, *columns: str) -> Column:
+        return F.min(F.when(present, F.struct("id", *columns)))
+
+    values = ["name", "email", "phone", "city"]
+    merged = customers.join(persons, "id").groupBy("person_id").agg(
+        F.count_distinct("id").alias("ids"), *[first(F.col(c).isNotNull(), c)[c].alias(c) for c in values],
+        first(F.col("lat").isNotNull() & F.col("lon").isNotNull(), "lat", "lon").alias("place"))
+    bought = (sales.join(persons, sales["customer_id"] == persons["id"]).groupBy("person_id")
+              .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("qty"), F.sum("price").alias("rev")))
+    none = F.lit(0)
+    return store.publish("merged_customers", merged.join(bought, "person_id", "left").select(
+        "person_id", "ids", *values, "place.lat", "place.lon", F.coalesce("orders", none).cast("long").alias("orders"),
+        F.coalesce("qty", none).cast(QTY_TYPE).alias("qty"), F.coalesce("rev", none).cast(REV_TYPE).alias("rev")), ["person_id"])
+
+
 def run_customer_change_log(spark: SparkSession, root: str) -> DataFrame:
     return customer_change_log(tables.customer_feed(spark, root))
 
@@ -117,6 +147,11 @@ def run_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(tables.customer_feed(spark, root))
 
 
+def run_merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, new_work_dir(spark, "merged_customers"), database=f"storecast_{uuid.uuid4().hex[:8]}")
+    return merge_customers(store, tables.sales_order(spark, root), tables.customer_details(spark, root))
+
+
 def run_sales_with_customer_at_landing(spark: SparkSession, root: str) -> DataFrame:
     return sales_with_customer_at_landing(tables.sales_extract(spark, root), tables.customer_details(spark, root), tables.customer_feed(spark, root))
 
