@@ -22,7 +22,7 @@ def weather_locations_to_fetch(customers: DataFrame) -> DataFrame:
     """Distinct customer places (decimal equality) and the customer rows at each.
 
     Each place is looked up once per run; see
-    :func:`storecast.sources.lookup.fetch_weather` for the lookup itself and
+    :func:`storecast.sources.lookup.ask_weather` for the lookup itself and
     :func:`storecast.plans.loads.fetch_and_load_weather` for the whole run.
     """
     return (customers.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
