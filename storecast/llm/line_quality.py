@@ -122,9 +122,12 @@ class LineField:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> LineField:
-    """Fit a field to a sample of about ``TRAIN_DOCUMENTS`` of the labelled texts, picked by a hash of the whole row."""
+    """Fit a field to a sample of about ``TRAIN_DOCUMENTS`` of the labelled texts, picked by a hash of the row.
+
+    The label isn't hashed: so the sample is drawn before texts and labels are joined.
+    """
     known = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
-                            F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)).alias("draw")).where("label in (0, 1)")
+                            F.pmod(F.xxhash64(*[c for c in labelled.columns if c != label_col]), F.lit(1_000_003)).alias("draw")).where("label in (0, 1)")
     total = known.count()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
