@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,11 +208,20 @@ class TableStore:
     def commit_dir(self, table: str) -> str:
         return f"{self.root}/_commits/{table}"
 
-    def record_commit(self, table: str, batch_id: int, version: str) -> None:
-        """Note that stream batch ``batch_id`` published ``version`` of ``table``."""
-        row = self.spark.createDataFrame([(int(batch_id), version)],
-                                         "batch_id long, version string")
-        row.write.mode("overwrite").parquet(f"{self.commit_dir(table)}/batch={int(batch_id)}")
+    def record_commit(self, table: str, first: int, last: int, version: str) -> None:
+        """Note that the stream batches ``first`` to ``last`` are in ``version`` of ``table``."""
+        rows = self.spark.range(first, last + 1, numPartitions=1).select(F.col("id").alias("batch_id"), F.lit(version).alias("version"))
+        rows.write.mode("overwrite").parquet(f"{self.commit_dir(table)}/batch={int(last)}")
+
+    def last_commit(self, table: str, before: int = 1 << 62) -> Row | None:
+        """The latest published stream batch before the batch ``before``, if any: its ``batch_id`` and ``version``."""
+        try:
+            commits = self.spark.read.schema("batch_id long, version string").parquet(
+                self.commit_dir(table))
+        except AnalysisException:
+            return None
+        return (commits.where(commits["batch_id"] < int(before))
+                .orderBy(commits["batch_id"].desc()).select("batch_id", "version").first())
 
     def version_before(self, table: str, batch_id: int) -> DataFrame | None:
         """The version published by the latest stream batch before ``batch_id``, if any.
@@ -220,16 +229,8 @@ class TableStore:
         A replayed batch therefore always starts from the same input version,
         even if its earlier attempt already published.
         """
-        try:
-            commits = self.spark.read.schema("batch_id long, version string").parquet(
-                self.commit_dir(table))
-        except AnalysisException:
-            return None
-        row = (commits.where(commits["batch_id"] < int(batch_id))
-               .orderBy(commits["batch_id"].desc()).select("version").first())
-        if row is None:
-            return None
-        return self.spark.read.parquet(self.version_path(table, row["version"]))
+        row = self.last_commit(table, batch_id)
+        return None if row is None else self.spark.read.parquet(self.version_path(table, row["version"]))
 
     def read_audit(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.audit_dir(name))
