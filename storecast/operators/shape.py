@@ -1,11 +1,15 @@
-"""Reshaping nested rows."""
+"""Reshaping nested rows, and dealing rows out to tasks."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storecast.session import default_parallelism
+
 
 def _leaves(schema: T.StructType, prefix: list[str]):
     for field in schema.fields:
@@ -30,3 +34,12 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
             c = c.getField(part)
         cols.append(c.alias(sep.join(path)))
     return df.select(*cols)
+
+
+def deal_rows(df: DataFrame, keys: list[str], rows: int, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df`` dealt by ``keys`` over one task per ``rows_per_task`` of its about ``rows`` rows.
+
+    Distinct counts within the keys then need memory for one task's rows,
+    however many rows there are.
+    """
+    return df.repartition(max(default_parallelism(df.sparkSession), math.ceil(rows / rows_per_task)), *keys)

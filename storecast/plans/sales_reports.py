@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from storecast.functions import measures as M
 from storecast.functions.time import (DEFAULT_AS_OF, LOOKBACK_DAYS, calendar_day,
                                       iso_weekday, lookback_cutoff, month_start)
+from storecast.operators.shape import deal_rows
 from storecast.plans._sql import AVERAGES_SQL, measures_sql
 from storecast.sources import tables
 
@@ -118,7 +119,8 @@ def top_products(sales: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 def product_monthly_trend(sales: DataFrame) -> DataFrame:
     """Orders, quantity and revenue per product and calendar month."""
-    return (sales.groupBy("product_id", month_start("order_date").alias("month"))
+    return (deal_rows(sales, ["product_id", "order_id"], sales.count())
+            .groupBy("product_id", month_start("order_date").alias("month"))
             .agg(*M.base_measures()))
 
 
