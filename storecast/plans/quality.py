@@ -92,8 +92,17 @@ def duplicate_order_ids(sales: DataFrame) -> DataFrame:
 
 
 def shared_order_ids(sales: DataFrame) -> DataFrame:
-    """Order ids used by two or more customers or on two or more dates."""
-    return (sales.groupBy("order_id")
+    """Order ids used by two or more customers or on two or more dates.
+
+    The smallest and largest values tell which ids these are; only their rows
+    are kept apart to count the distinct values.
+    """
+    shared = (sales.groupBy(F.col("order_id").alias("_shared"))
+              .agg((F.min("customer_id") < F.max("customer_id")).alias("_customers"),
+                   (F.min("order_date") < F.max("order_date")).alias("_dates"))
+              .where("_customers or _dates"))
+    return (sales.join(shared, F.col("order_id").eqNullSafe(F.col("_shared")), "left_semi")
+            .groupBy("order_id")
             .agg(F.count_distinct("customer_id").cast("long").alias("customers"),
                  F.count_distinct("order_date").cast("long").alias("dates"),
                  F.count(F.lit(1)).cast("long").alias("rows"),
