@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions.measures import QTY_TYPE, REV_TYPE
 from storecast.functions.time import calendar_day
+from storecast.operators.shape import deal_rows
 from storecast.sources import tables
 
 PLACE = ["lat", "lon"]
@@ -86,7 +87,8 @@ def product_weather_uplift(sales: DataFrame, customers: DataFrame, weather: Data
     per_type = days.groupBy(*PLACE, "weather_type").agg(F.count(F.lit(1)).alias("n"))
     shares = (per_type.join(per_type.groupBy(*PLACE).agg(F.sum("n").alias("days")), PLACE)
               .select(*PLACE, "weather_type", (F.col("n") / F.col("days")).alias("share")))
-    sold = (place_sales(sales, customers).where("product_id is not null").groupBy(*PLACE_DAY, "product_id")
+    placed = place_sales(sales, customers).where("product_id is not null").select(*PLACE_DAY, "product_id", "order_id")
+    sold = (deal_rows(placed, [*PLACE_DAY, "product_id"], sales.count()).groupBy(*PLACE_DAY, "product_id")
             .agg(F.count_distinct("order_id").alias("orders")).join(days, PLACE_DAY))
     expected = (sold.groupBy(*PLACE, "product_id").agg(F.sum("orders").alias("orders")).join(shares, PLACE)
                 .groupBy("product_id", "weather_type").agg(F.sum(F.col("orders") * F.col("share")).alias("expected")))
