@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions import measures as M
@@ -219,12 +219,32 @@ def city_sales_measures(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return M.with_averages(out)
 
 
+def orders_by_customer_value(sales: DataFrame, per_customer: DataFrame, col: str) -> DataFrame:
+    """Distinct orders per value of ``col`` that a customer has; unknown customers fall under NULL.
+
+    ``per_customer`` holds distinct ``(id, col)``.  An order of one customer
+    counts under each of that customer's values, so such orders are counted
+    per customer before the values are joined.  Only orders of several
+    customers are joined one by one, as two customers can share a value.
+    """
+    lines = sales.select("customer_id", "order_id")
+    unknown = F.count_if(F.col("customer_id").isNull())
+    several = (F.min("customer_id") < F.max("customer_id")) | ((unknown > 0) & (F.count("customer_id") > 0))
+    per_order = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.coalesce(several, F.lit(False)).alias("_several"))
+    counted = per_order.where("not _several").groupBy("customer_id").agg(F.count("order_id").alias("orders"))
+    shared = per_order.where("_several").select(F.col("order_id").alias("_shared"))
+    apart = lines.join(shared, F.col("order_id").eqNullSafe(F.col("_shared")), "left_semi").distinct()
+
+    def by_value(orders: DataFrame, measure: Column) -> DataFrame:
+        return orders.join(per_customer, orders["customer_id"] == per_customer["id"], "left").groupBy(col).agg(measure)
+
+    both = by_value(counted, F.sum("orders").alias("orders")).unionByName(by_value(apart, M.orders()))
+    return both.groupBy(col).agg(F.sum("orders").cast(M.ORDERS_TYPE).alias("orders"))
+
+
 def top_cities(sales: DataFrame, customers: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` cities with the most distinct orders (NULL city last on ties)."""
-    orders = sales.select("customer_id", "order_id").distinct()
-    cities = customers.select("id", "city").distinct()
-    joined = orders.join(cities, orders["customer_id"] == cities["id"], "left")
-    return (joined.groupBy("city").agg(M.orders())
+    return (orders_by_customer_value(sales, customers.select("id", "city").distinct(), "city")
             .orderBy(F.col("orders").desc(), F.col("city").asc_nulls_last())
             .limit(k))
 

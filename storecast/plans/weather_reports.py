@@ -15,7 +15,7 @@ lowest condition, NULLs last).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions import measures as M
@@ -25,6 +25,7 @@ from storecast.operators.spatial import nearest_places
 from storecast.operators.joins import (join_customers, join_same_day_weather,
                                        latest_per_day, pick_latest, spread_join)
 from storecast.plans._sql import band_sql, measures_sql
+from storecast.plans.sales_reports import orders_by_customer_value
 from storecast.sources import tables
 
 ENRICHED_CUSTOMER_COLUMNS = ["name", "username", "email", "city", "zipcode", "lat", "lon"]
@@ -70,44 +71,27 @@ def enriched_sales(sales: DataFrame, customers: DataFrame, weather: DataFrame) -
         *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_WEATHER_COLUMNS, "temp_agg")
 
 
-def _orders_by_customer_value(sales: DataFrame, customers: DataFrame, values: DataFrame,
-                              col: str) -> DataFrame:
+def _orders_by_place_value(sales: DataFrame, customers: DataFrame, values: DataFrame, col: str) -> DataFrame:
     """Distinct orders per value of ``col`` observed at the customer's place, at any time.
 
     ``values`` holds distinct ``(lat, lon, col)``.  They are first attached
     to the customers (one row per customer id and value; a customer without
-    coordinates or observations gets NULL).  An order of one customer counts
-    under each of that customer's values, so such orders are counted per
-    customer before the values are joined.  Only orders of several customers
-    are joined one by one, as two customers can share a value.
+    coordinates or observations gets NULL).
     """
     places = customers.select("id", "lat", "lon").distinct()
-    per_customer = _join_place(places, values, "left").select("id", col).distinct()
-    lines = sales.select("customer_id", "order_id")
-    unknown = F.count_if(F.col("customer_id").isNull())
-    several = (F.min("customer_id") < F.max("customer_id")) | ((unknown > 0) & (F.count("customer_id") > 0))
-    per_order = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.coalesce(several, F.lit(False)).alias("_several"))
-    counted = per_order.where("not _several").groupBy("customer_id").agg(F.count("order_id").alias("orders"))
-    shared = per_order.where("_several").select(F.col("order_id").alias("_shared"))
-    apart = lines.join(shared, F.col("order_id").eqNullSafe(F.col("_shared")), "left_semi").distinct()
-
-    def by_value(orders: DataFrame, measure: Column) -> DataFrame:
-        return orders.join(per_customer, orders["customer_id"] == per_customer["id"], "left").groupBy(col).agg(measure)
-
-    both = by_value(counted, F.sum("orders").alias("orders")).unionByName(by_value(apart, M.orders()))
-    return both.groupBy(col).agg(F.sum("orders").cast(M.ORDERS_TYPE).alias("orders"))
+    return orders_by_customer_value(sales, _join_place(places, values, "left").select("id", col).distinct(), col)
 
 
 def orders_by_temperature(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct orders per temperature band observed at the customer's place, at any time."""
     bands = weather.select("lat", "lon", temperature_band("temp").alias("temp_agg")).distinct()
-    return _orders_by_customer_value(sales, customers, bands, "temp_agg")
+    return _orders_by_place_value(sales, customers, bands, "temp_agg")
 
 
 def orders_by_weather(sales: DataFrame, customers: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct orders per weather condition observed at the customer's place, at any time."""
     kinds = weather.select("lat", "lon", "weather_type").distinct()
-    return _orders_by_customer_value(sales, customers, kinds, "weather_type")
+    return _orders_by_place_value(sales, customers, kinds, "weather_type")
 
 
 # --------------------------------------------------------------------------

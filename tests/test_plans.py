@@ -51,3 +51,10 @@ def test_customer_join_sees_aggregated_sales(spark, sf001):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.find("Join Inner")
     assert join_at >= 0 and "Aggregate" in text[join_at:]
+
+
+def test_city_join_sees_orders_counted_per_customer(spark, sf001):
+    df = sales_reports.run_top_cities(spark, sf001)
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    join_at = text.find("Join LeftOuter")
+    assert join_at >= 0 and "count(order_id" in text[join_at:]

@@ -11,7 +11,7 @@ import pytest
 
 from storecast import schemas
 from storecast.operators.shape import deal_rows
-from storecast.plans import quality, weather_reports
+from storecast.plans import quality, sales_reports, weather_reports
 from tests.fixtures import d, weather_row
 
 WEATHER = [("10", "20", "270", "Rain"), ("10", "20", "290", "Clear"), ("30", "40", "250", "Snow"), ("50", "60", "310", "Fog")]
@@ -38,6 +38,13 @@ def test_an_order_counts_once_per_temperature_band(shop):
     assert got == {"Temp - 260-280": 3, "Temp - 280-300": 3, "Temp - 240-260": 1, "Temp > 300": 0, None: 3}
 
 
+def test_an_order_counts_once_per_city(shop):
+    sales, customers, _ = shop
+    cities = customers.withColumn("city", customers["lat"].cast("int").cast("string"))
+    got = {r[0]: r[1] for r in sales_reports.top_cities(sales, cities).collect()}
+    assert got == {"10": 3, "30": 1, "50": 0, None: 3}
+
+
 def test_only_orders_of_several_customers_or_dates_are_shared(spark, shop):
     moved = spark.createDataFrame([(4, None, "A", D(1), D("1.00"), d("2023-01-07")), (None, 4, "A", D(1), D("1.00"), None)], schemas.SALES_ORDER)
     got = {r["order_id"]: tuple(r)[1:] for r in quality.shared_order_ids(shop[0].unionByName(moved)).collect()}
